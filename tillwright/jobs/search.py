@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.functions.lineage import cut
 from tillwright.jobs._common import tables
 from tillwright.operators import positions, reports, search
 from tillwright.session import new_work_path
@@ -12,7 +13,7 @@ from tillwright.session import new_work_path
 
 def _positions(spark: SparkSession, data_dir: str):
     t = tables(spark, data_dir)
-    return t, positions.account_discrepancies(t.ledger_rows, t.checkpoint_rows, t.balance_rows)
+    return t, cut(positions.account_discrepancies(t.ledger_rows, t.checkpoint_rows, t.balance_rows))
 
 
 def recent_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

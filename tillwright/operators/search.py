@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.combinatorics import binomial_sum_expr, subsets_expr
+from tillwright.functions.lineage import cut
 from tillwright.operators import subset_sum as ss
 from tillwright.operators.positions import CANDIDATE_COLUMNS, open_items, searched_accounts
 
@@ -116,7 +117,7 @@ def stage_match_counts(ledger: DataFrame, positions: DataFrame, max_rows: int =
 
     ``exact`` is always searched; the other stages only within the budget.
     """
-    cands = staged_candidates(ledger, positions, recent_days, boundary_days)
+    cands = cut(staged_candidates(ledger, positions, recent_days, boundary_days))
     targets = stage_targets(positions)
     keys = ["account", "stage"]
     sizes = ss.group_sizes(cands, keys)
@@ -231,14 +232,14 @@ def winning_matches(ledger: DataFrame, positions: DataFrame, outcomes: DataFrame
 def widening_search(ledger: DataFrame, positions: DataFrame, min_rows: int = BUDGET_ROWS) -> DataFrame:
     """For accounts with more than ``min_rows`` open rows: the first band (sizes 1-2, then 3) that matches."""
     searched = _searched(positions)
-    big = positions.where(F.col("open_count") > min_rows).select("account") \
-        .join(searched, "account", "left_semi")
-    cands = full_candidates(ledger, positions).join(big, "account", "left_semi") \
-        .select("account", "id", ss.to_cents(F.col("amount")).alias("cents"))
-    targets = searched.join(big, "account", "left_semi") \
-        .select("account", ss.to_cents(F.col("target")).alias("target"))
-    band1 = ss.bounded_count(cands, targets, ["account"], 2) \
-        .groupBy("account").agg(F.sum("match_count").alias("band1"))
+    big = cut(positions.where(F.col("open_count") > min_rows).select("account")
+              .join(searched, "account", "left_semi"))
+    cands = cut(full_candidates(ledger, positions).join(big, "account", "left_semi")
+                .select("account", "id", ss.to_cents(F.col("amount")).alias("cents")))
+    targets = cut(searched.join(big, "account", "left_semi")
+                  .select("account", ss.to_cents(F.col("target")).alias("target")))
+    band1 = cut(ss.bounded_count(cands, targets, ["account"], 2)
+                .groupBy("account").agg(F.sum("match_count").alias("band1")))
     # Size three is only searched for accounts that found nothing at sizes one and two.
     rest = targets.join(band1, "account", "left_anti")
     band2 = ss.triples_count(cands.join(rest.select("account"), "account", "left_semi"), rest, ["account"]) \
@@ -277,7 +278,7 @@ def override_search(ledger: DataFrame, positions: DataFrame, overrides: DataFram
     cand_stage = F.when(F.col("stage").isin("full", "forced", "limited"), F.lit("full")) \
                   .when(F.col("stage").isin("recent", "boundary"), F.col("stage"))
     reqs = reqs.withColumn("cand_stage", cand_stage).where(F.col("cand_stage").isNotNull())
-    staged = staged_candidates(ledger, positions, recent_days, boundary_days) \
+    staged = cut(staged_candidates(ledger, positions, recent_days, boundary_days)) \
         .withColumnRenamed("stage", "cand_stage")
     keys = ["account", "stage", "limit_key"]
     cands = staged.join(reqs.select("account", "cand_stage", "stage", "limit_key"), ["account", "cand_stage"]) \

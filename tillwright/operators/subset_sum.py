@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwright.functions.lineage import cut
 from tillwright.functions.ranking import row_number_within
 
 BLOCK = 512
@@ -176,7 +177,7 @@ def _block_tasks(cands: DataFrame, targets: DataFrame, keys: Sequence[str]) -> D
     """Rows of value-sorted blocks, replicated to every block triple that can reach the target."""
     rows = _with_target(cands, targets, keys)
     ranked = row_number_within(rows, keys, ["cents", "id"], out="rank")
-    ranked = ranked.withColumn("blk", F.floor((F.col("rank") - 1) / BLOCK).cast("long"))
+    ranked = cut(ranked.withColumn("blk", F.floor((F.col("rank") - 1) / BLOCK).cast("long")))
     stats = ranked.groupBy(*keys, "target", "blk").agg(F.min("cents").alias("lo"), F.max("cents").alias("hi"))
     s1 = stats.select(*keys, "target", F.col("blk").alias("b1"), F.col("lo").alias("lo1"), F.col("hi").alias("hi1"))
     s2 = stats.select(*keys, F.col("blk").alias("b2"), F.col("lo").alias("lo2"), F.col("hi").alias("hi2"))
