@@ -1,4 +1,5 @@
 -- Every match of reviewer-requested searches up to their size limit (recursive enumeration).
+-- Requests over more than 40 candidates without a size limit of at most 3 cannot be listed and are left out.
 WITH RECURSIVE latest_bal AS (
     SELECT account, max(balance_date) AS balance_date FROM balance_rows WHERE balance IS NOT NULL GROUP BY account
 ),
@@ -34,11 +35,15 @@ cand AS (
         OR (r.stage = 'boundary' AND (l.transaction_date >= r.balance_date - 5
             OR l.transaction_date BETWEEN r.initial_date - 3 AND r.initial_date + 3)))
 ),
+feasible AS (
+    SELECT account, stage, lim FROM cand GROUP BY account, stage, lim HAVING count(*) <= 40 OR max(lim) <= 3
+),
+fcand AS (SELECT c.* FROM cand c JOIN feasible USING (account, stage, lim)),
 subsets(account, stage, lim, last_id, total, size, ids) AS (
-    SELECT account, stage, lim, id, c, 1, [id] FROM cand
+    SELECT account, stage, lim, id, c, 1, [id] FROM fcand
     UNION ALL
     SELECT s.account, s.stage, s.lim, x.id, s.total + x.c, s.size + 1, list_append(s.ids, x.id)
-    FROM subsets s JOIN cand x ON x.account = s.account AND x.stage = s.stage AND x.lim = s.lim
+    FROM subsets s JOIN fcand x ON x.account = s.account AND x.stage = s.stage AND x.lim = s.lim
         AND x.id > s.last_id
     WHERE s.size < s.lim
 )

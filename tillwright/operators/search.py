@@ -267,36 +267,55 @@ def next_search_limits(positions: DataFrame, last_limit: int = 1, min_rows: int
                .select("account", "option", "max_size", "combinations")
 
 
-def override_search(ledger: DataFrame, positions: DataFrame, overrides: DataFrame,
-                    recent_days: int = RECENT_DAYS, boundary_days: int = BOUNDARY_DAYS,
-                    mitm_max: int = ss.MAX_MITM) -> DataFrame:
-    """Searches reviewers asked for beyond the budget, listing every match up to their size limit."""
+def _override_requests(ledger: DataFrame, positions: DataFrame, overrides: DataFrame,
+                       recent_days: int, boundary_days: int):
+    keys = ["account", "stage", "limit_key"]
     reqs = overrides.select("account", "stage", "max_size").distinct() \
-        .withColumn("limit_key", F.coalesce(F.col("max_size"), F.lit(-1)))
-    searched = _searched(positions)
-    reqs = reqs.join(searched, "account")
+        .withColumn("limit_key", F.coalesce(F.col("max_size"), F.lit(-1))) \
+        .join(_searched(positions), "account")
     cand_stage = F.when(F.col("stage").isin("full", "forced", "limited"), F.lit("full")) \
                   .when(F.col("stage").isin("recent", "boundary"), F.col("stage"))
     reqs = reqs.withColumn("cand_stage", cand_stage).where(F.col("cand_stage").isNotNull())
     staged = cut(staged_candidates(ledger, positions, recent_days, boundary_days)) \
         .withColumnRenamed("stage", "cand_stage")
-    keys = ["account", "stage", "limit_key"]
     cands = staged.join(reqs.select("account", "cand_stage", "stage", "limit_key"), ["account", "cand_stage"]) \
         .select(*keys, "id", "cents")
     targets = reqs.select(*keys, "max_size", ss.to_cents(F.col("target")).alias("target"))
-    sizes = ss.group_sizes(cands, keys)
-    small = mitm_max
-    found = ss.mitm_list(cands, targets, keys, small, size_hi_col="max_size")
-    large_keys = sizes.where(F.col("n") > small).select(*keys)
-    large_targets = targets.join(large_keys, keys, "left_semi")
-    large_cands = cands.join(large_keys, keys, "left_semi")
+    sizes = targets.select(*keys, "max_size").join(ss.group_sizes(cands, keys), keys, "left") \
+        .withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+    return keys, cands, targets, sizes
+
+
+def _feasible(mitm_max: int):
+    return (F.col("n") <= mitm_max) | (F.col("max_size").isNotNull() & (F.col("max_size") <= 3))
+
+
+def override_search(ledger: DataFrame, positions: DataFrame, overrides: DataFrame,
+                    recent_days: int = RECENT_DAYS, boundary_days: int = BOUNDARY_DAYS,
+                    mitm_max: int = ss.MAX_MITM) -> DataFrame:
+    """Searches reviewers asked for beyond the budget, listing every match up to their size limit.
+
+    A request over at most ``mitm_max`` candidates runs as a meet-in-the-middle
+    search of any size; a larger one runs when its size limit is at most three.
+    Any other request cannot be listed (its subsets grow as 2^n) and is
+    reported by ``override_refusals`` instead.
+    """
+    keys, cands, targets, sizes = _override_requests(ledger, positions, overrides, recent_days, boundary_days)
+    found = ss.mitm_list(cands, targets, keys, mitm_max, size_hi_col="max_size")
+    large = sizes.where((F.col("n") > mitm_max) & _feasible(mitm_max)).select(*keys, "max_size")
+    large_cands = cands.join(large.select(*keys), keys, "left_semi")
     for limit in (1, 2, 3):
-        part_targets = large_targets.where(F.col("max_size") == limit)
+        part_targets = targets.join(large.where(F.col("max_size") == limit).select(*keys), keys, "left_semi")
         found = found.unionByName(ss.bounded_list(large_cands, part_targets, keys, limit))
-    too_large = large_targets.where(F.col("max_size").isNull() | (F.col("max_size") > 3))
-    guard = F.when(F.lit(too_large.select(F.count(F.lit(1))).scalar() > 0),
-                   F.raise_error(F.lit("override search over more than "
-                                       f"{small} candidates needs a size limit of at most 3")))
-    found = found.where(guard.isNull())
     return found.join(targets.select(*keys, "max_size"), keys) \
         .select("account", "stage", "max_size", "size", "ids")
+
+
+def override_refusals(ledger: DataFrame, positions: DataFrame, overrides: DataFrame,
+                      recent_days: int = RECENT_DAYS, boundary_days: int = BOUNDARY_DAYS,
+                      mitm_max: int = ss.MAX_MITM) -> DataFrame:
+    """Override requests too large to list: (account, stage, max_size, n, reason)."""
+    _, _, _, sizes = _override_requests(ledger, positions, overrides, recent_days, boundary_days)
+    return sizes.where(~_feasible(mitm_max)).select(
+        "account", "stage", "max_size", "n",
+        F.lit(f"more than {mitm_max} candidates need a size limit of at most 3").alias("reason"))

@@ -246,9 +246,9 @@ def triples_list(cands: DataFrame, targets: DataFrame, keys: Sequence[str]) -> D
 
     def listing(pdf: pd.DataFrame) -> pd.DataFrame:
         found = _triples_in_task(pdf, listing=True)
-        out = pd.DataFrame({k: [pdf[k].iloc[0]] * len(found) for k in keys})
-        out["ids"] = [sorted(int(x) for x in row) for row in found]
-        return out
+        out = {k: pd.Series([pdf[k].iloc[0]] * len(found), dtype=object) for k in keys}
+        out["ids"] = pd.Series([sorted(int(x) for x in row) for row in found], dtype=object)
+        return pd.DataFrame(out)
 
     per_task = tasks.groupBy(*keys, "b1", "b2", "b3").applyInPandas(listing, out_schema)
     return per_task.withColumn("size", F.lit(3))
