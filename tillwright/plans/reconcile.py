@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillwright.operators import balances as bal
 from tillwright.operators import positions, reports, search, settle
 from tillwright.plans.importing import import_snapshot
+from tillwright.session import new_work_path
 from tillwright.sources.state import is_committed, materialize, save_state
 
 AUTO_SETTLED = ["balanced", "pending"]
@@ -58,8 +59,8 @@ class RunResult:
     import_counts: Optional[DataFrame] = None
 
 
-def _step(df: DataFrame, work_path: Optional[str], name: str, stop_after: Optional[str]) -> DataFrame:
-    out = materialize(df, f"{work_path}/{name}") if work_path else df
+def _step(df: DataFrame, work_path: str, name: str, stop_after: Optional[str]) -> DataFrame:
+    out = materialize(df, f"{work_path}/{name}")
     if stop_after == name:
         raise RunStopped(f"stopped after step {name}")
     return out
@@ -85,8 +86,13 @@ def reconcile(inputs: RunInputs, work_path: Optional[str] = None, stop_after: Op
 
     With a ``work_path`` every step's result is written there before the next
     step reads it; calling again with the same ``work_path`` resumes after the
-    last finished step.  ``stop_after`` names a step to stop after.
+    last finished step.  ``stop_after`` names a step to stop after.  Without
+    a ``work_path`` a fresh folder under the session's checkpoint folder is
+    used: the search result feeds several later steps, and recomputing it
+    for each of them would repeat the most expensive work of the run.
     """
+    if work_path is None:
+        work_path = new_work_path(inputs.balances.sparkSession, "reconcile")
     ledger, checkpoints, pos, outcomes, counts = _prepare(inputs, work_path, stop_after)
     pending = outcomes.where(F.col("status") == "pending")
     members = search.stage_matches(ledger, pos, "recent", pending) \
@@ -105,6 +111,8 @@ def reconcile(inputs: RunInputs, work_path: Optional[str] = None, stop_after: Op
 
 def apply_review(inputs: RunInputs, decisions: DataFrame, work_path: Optional[str] = None) -> RunResult:
     """The run's second call: settle automatically, then apply valid decisions of the other accounts."""
+    if work_path is None:
+        work_path = new_work_path(inputs.balances.sparkSession, "review")
     first = reconcile(inputs, work_path)
     reviewable = first.outcomes.where(~F.col("status").isin(*AUTO_SETTLED)).select("account")
     chosen = decisions.join(reviewable, "account", "left_semi")
