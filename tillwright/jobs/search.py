@@ -83,6 +83,12 @@ def override_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.override_search(t.ledger_rows, pos, t.search_overrides)
 
 
+def override_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Override requests too large to list exactly, with their candidate count and the reason."""
+    t, pos = _positions(spark, data_dir)
+    return search.override_refusals(t.ledger_rows, pos, t.search_overrides)
+
+
 def explain_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of the staged search for every account."""
     t, pos = _positions(spark, data_dir)
