@@ -68,7 +68,8 @@ def _step(df: DataFrame, work_path: str, name: str, stop_after: Optional[str]) -
 
 def _prepare(inputs: RunInputs, work_path: Optional[str], stop_after: Optional[str] = None):
     if inputs.export_rows is not None:
-        imported = import_snapshot(inputs.export_rows, inputs.ledger, inputs.rules, inputs.cutoff)
+        imported = import_snapshot(inputs.export_rows, inputs.ledger, inputs.rules, inputs.cutoff,
+                                   work_path=f"{work_path}/import_input")
         ledger, counts = imported.ledger, imported.counts
     else:
         ledger, counts = inputs.ledger, None
