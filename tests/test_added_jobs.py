@@ -52,7 +52,8 @@ def override_case():
         checkpoints.append((account, money(100), dt.date(2024, 3, 1)))
         # target = -discrepancy = open_total - (balance - checkpoint)
         balances.append((BALANCE_DATE, account, money(100) + open_total - money(target)))
-    overrides = [("big", "full", None), ("big", "full", 2), ("big", "full", 5), ("big", "recent", None),
+    overrides = [("big", "full", None), ("big", "full", 2), ("big", "full", 5), ("big", "full", 7),
+                 ("big", "recent", None),
                  ("small", "full", None), ("small", "boundary", 2), ("small", "unknown", None)]
     return rows, checkpoints, balances, overrides, targets
 
@@ -80,6 +81,7 @@ def test_override_search_lists_every_feasible_request(spark, scratch):
     recent_since = BALANCE_DATE - dt.timedelta(days=5)
     expected = {
         ("big", "full", 2): brute_force(rows, "big", targets["big"], 2),
+        ("big", "full", 5): brute_force(rows, "big", targets["big"], 5),
         ("big", "recent", None): brute_force(rows, "big", targets["big"], None, since=recent_since),
         ("small", "full", None): brute_force(rows, "small", targets["small"], None),
         ("small", "boundary", 2): brute_force(rows, "small", targets["small"], 2, since=recent_since,
@@ -94,7 +96,7 @@ def test_override_refusals_name_the_unlistable_requests(spark, scratch):
     rows, checkpoints, balances, overrides, _ = override_case()
     folder = write_tables(spark, scratch, rows, checkpoints, balances, overrides)
     got = {(r.account, r.stage, r.max_size, r.n) for r in search_jobs.override_refusals(spark, folder).collect()}
-    assert got == {("big", "full", None, 45), ("big", "full", 5, 45)}
+    assert got == {("big", "full", None, 45), ("big", "full", 7, 45)}
 
 
 def test_still_unseeded_lists_first_days_of_accounts_without_an_opening(spark, scratch):

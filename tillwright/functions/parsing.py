@@ -53,5 +53,5 @@ def invalid_reason(account: Column, date_text: Column, amount_text: Column) -> C
 def typed_money(text: Column) -> Column:
     """Parse a reviewer-typed amount such as '$1,234.56'; null when unreadable."""
     cleaned = F.regexp_replace(F.translate(text, "$,", ""), r"^\s+|\s+$", "")
-    return F.when(cleaned.rlike(TYPED_MONEY), cleaned.cast(MONEY_SQL))
+    return F.when(cleaned.rlike(TYPED_MONEY), cleaned.try_cast(MONEY_SQL))
 

@@ -16,6 +16,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwright.functions.lineage import cut
+
 _PID = "_range_pid"
 
 
@@ -37,9 +39,14 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 
 def _ranged(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence, partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned, each row with its partition's number, written once.
+
+    Range bounds are sampled whenever the exchange runs.  Rows and per-partition totals must come
+    from one run, or their partition numbers would mean different ranges.
+    """
     n = _range_partitions(df, partitions)
-    return df.repartitionByRange(n, *_cols(group_cols), *_cols(order_cols)) \
-             .withColumn(_PID, F.spark_partition_id())
+    return cut(df.repartitionByRange(n, *_cols(group_cols), *_cols(order_cols))
+               .withColumn(_PID, F.spark_partition_id()))
 
 
 def row_number_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,

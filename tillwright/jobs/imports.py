@@ -91,18 +91,6 @@ def delete_stale_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.load()[0]
 
 
-def delete_stale_selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete only the stale rows a reviewer selected.
-
-    The selection is the set of ledger ids named in reviewers' decisions that
-    are stale; every other stale row and every matched row stays.
-    """
-    t = tables(spark, data_dir)
-    selected = t.decisions.select("id").distinct()
-    kept = ingest.delete_stale(t.ledger_rows, _latest(spark, data_dir), mode="select", selected_ids=selected)
-    return kept.select(*LEDGER_COLUMNS)
-
-
 def export_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys added, removed or repeated differently between the two newest exports."""
     exports = tables(spark, data_dir).export_rows
@@ -117,10 +105,18 @@ def export_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the latest export into the ledger and write it as a new version."""
+    """Import the latest export into the ledger and write it as a new version.
+
+    Beside the ledger, the run writes what a reviewer needs: the rows set aside with their reasons, the
+    counts of new, matched and stale rows, and the stale rows by account and date.
+    """
     t = tables(spark, data_dir)
     result = import_plan(t.export_rows, t.ledger_rows, t.rollup_rules, cutoff=CUTOFF)
-    store = StateStore(spark, new_work_path(spark, "import_snapshot"))
+    work = new_work_path(spark, "import_snapshot")
+    result.quarantined.write.parquet(f"{work}/quarantined")
+    result.counts.write.parquet(f"{work}/counts")
+    result.stale_rows.orderBy("account", "transaction_date", "id").write.parquet(f"{work}/stale")
+    store = StateStore(spark, f"{work}/state")
     store.save(result.ledger, t.checkpoint_rows, note="import latest export")
     return store.load()[0]
 

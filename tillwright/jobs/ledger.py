@@ -11,6 +11,7 @@ from tillwright.operators import ingest, positions
 from tillwright.schemas import LEDGER_COLUMNS
 from tillwright.session import new_work_path
 from tillwright.sources.state import StateStore
+from tillwright.sources.tables import table_path
 
 
 def ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +162,8 @@ def still_unseeded(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("account", F.col("earliest_date").alias("transaction_date"))
     return t.ledger_rows.join(first, ["account", "transaction_date"], "left_semi") \
         .select("id", "account", "transaction_date", "merchant", "amount")
+
+
+def checkpoint_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's checkpoint in every saved state, and how far each run moved it."""
+    return bal.checkpoint_history(spark.read.parquet(table_path(data_dir, "saved_checkpoints")))

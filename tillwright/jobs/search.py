@@ -105,6 +105,20 @@ def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def unresolved_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open rows of unbalanced accounts with running balances; written as one CSV folder per account."""
     t, pos = _positions(spark, data_dir)
-    details = reports.unresolved_details(t.ledger_rows, pos)
+    details = cut(reports.unresolved_details(t.ledger_rows, pos))
     reports.write_details(details, new_work_path(spark, "unresolved_details"))
     return details
+
+
+def ranked_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination a review is offered, numbered per account from the smallest.
+
+    The members' dates, merchants and amounts are written beside it for the reviewer.
+    """
+    t, pos = _positions(spark, data_dir)
+    outcomes = cut(search.explain_discrepancies(t.ledger_rows, pos, t.rejections)).where("status = 'needs_review'")
+    matches = cut(search.winning_matches(t.ledger_rows, pos, outcomes))
+    members = matches.select("account", "stage", "combo_no", F.explode("ids").alias("id")) \
+        .join(t.ledger_rows.select("id", "transaction_date", "merchant", "amount"), "id")
+    members.write.parquet(new_work_path(spark, "ranked_matches"))
+    return matches.select("account", "stage", "combo_no", "size", "ids")

@@ -1,5 +1,5 @@
 -- Every match of reviewer-requested searches up to their size limit (recursive enumeration).
--- Requests over more than 40 candidates without a size limit of at most 3 cannot be listed and are left out.
+-- Requests over more than 40 candidates without a size limit of at most 6 cannot be listed and are left out.
 WITH RECURSIVE latest_bal AS (
     SELECT account, max(balance_date) AS balance_date FROM balance_rows WHERE balance IS NOT NULL GROUP BY account
 ),
@@ -36,7 +36,7 @@ cand AS (
             OR l.transaction_date BETWEEN r.initial_date - 3 AND r.initial_date + 3)))
 ),
 feasible AS (
-    SELECT account, stage, lim FROM cand GROUP BY account, stage, lim HAVING count(*) <= 40 OR max(lim) <= 3
+    SELECT account, stage, lim FROM cand GROUP BY account, stage, lim HAVING count(*) <= 40 OR max(lim) <= 6
 ),
 fcand AS (SELECT c.* FROM cand c JOIN feasible USING (account, stage, lim)),
 subsets(account, stage, lim, last_id, total, size, ids) AS (

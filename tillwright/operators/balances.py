@@ -184,3 +184,15 @@ def first_divergence_date(ledger: DataFrame, checkpoints: DataFrame, balances: D
     first = checked.groupBy("account").agg(F.min(F.struct("day", "balance", "expected")).alias("_f"))
     return first.select("account", F.col("_f.day").alias("divergence_date"),
                         F.col("_f.balance").alias("balance"), F.col("_f.expected").alias("expected"))
+
+
+def checkpoint_history(saved: DataFrame) -> DataFrame:
+    """Each account's checkpoint in every saved state, and how far it moved since the state before.
+
+    States that lack an account are skipped.  An account has one row per saved state, so its window stays small.
+    """
+    order = Window.partitionBy("account").orderBy("saved_at", "state_name")
+    balance, date = F.col("last_reconciled_balance"), F.col("last_reconciled_date")
+    return saved.select("account", "state_name", "saved_at", "last_reconciled_balance", "last_reconciled_date",
+                        (balance - F.lag(balance).over(order)).cast(MONEY).alias("balance_change"),
+                        F.date_diff(date, F.lag(date).over(order)).alias("days_moved"))

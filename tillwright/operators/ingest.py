@@ -50,9 +50,10 @@ def latest_file(export_rows: DataFrame, name_prefix: Optional[str] = None,
 
 def rows_of_latest_file(export_rows: DataFrame) -> DataFrame:
     """Rows of the most recently modified export file only."""
-    latest = latest_file(export_rows).select("file_name", "file_time")
-    # One row by construction, so broadcasting it is safe at any scale.
-    return export_rows.join(F.broadcast(latest), ["file_name", "file_time"], "left_semi")
+    latest = latest_file(export_rows)
+    # Scalar subqueries become filters of the scan, which then skips the older files' row groups.
+    return export_rows.where((F.col("file_name") == latest.select("file_name").scalar())
+                             & (F.col("file_time") == latest.select("file_time").scalar()))
 
 
 # --- validation and typing --------------------------------------------------
@@ -124,15 +125,17 @@ def remap_subaccounts(transactions: DataFrame, rules: DataFrame) -> DataFrame:
 # --- the snapshot diff ---------------------------------------------------------
 
 def diff_snapshot(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Full outer join on the import key, tagging rows matched, new or stale.
+    """Export and stored rows side by side by import key, tagged matched, new or stale.
 
-    m export rows and n stored rows with one key give m*n matched rows.
+    m export rows and n stored rows with one key give m*n matched rows.  Export rows are joined to
+    the ledger, and stored rows without a counterpart are added, so a heavy key can be split at run time.
     """
     exp = transactions.select(*IMPORT_KEY, "line_no", F.col("merchant").alias("_exp_merchant"),
                               F.lit(True).alias("_in_export"))
     led = keyed_ledger(ledger).select(*IMPORT_KEY, "id", F.col("merchant").alias("_led_merchant"),
                                       F.lit(True).alias("_in_ledger"))
-    joined = exp.join(led, IMPORT_KEY, "full_outer")
+    stale = led.join(exp.select(*IMPORT_KEY), IMPORT_KEY, "left_anti")
+    joined = exp.join(led, IMPORT_KEY, "left").unionByName(stale, allowMissingColumns=True)
     cls = (F.when(F.col("_in_export") & F.col("_in_ledger"), "matched")
            .when(F.col("_in_export"), "new").otherwise("stale"))
     return joined.select(cls.alias("class"), "line_no", "id", "transaction_date",
@@ -173,18 +176,21 @@ def new_transactions(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
     return transactions.join(stored_keys, IMPORT_KEY, "left_anti")
 
 
+def _by_key(ledger: DataFrame, transactions: DataFrame, how: str) -> DataFrame:
+    """Stored rows, unchanged, chosen by whether the export carries their import key."""
+    keys = transactions.select(*IMPORT_KEY).distinct().withColumnRenamed("original_statement", "_statement")
+    compared = ledger.withColumn("_statement", F.coalesce("original_statement", F.lit("")))
+    return compared.join(keys, ["transaction_date", "_statement", "amount", "account"], how).select(*ledger.columns)
+
+
 def stale_transactions(ledger: DataFrame, transactions: DataFrame) -> DataFrame:
     """Stored rows, open or reconciled, whose import key the export no longer carries."""
-    export_keys = transactions.select(*IMPORT_KEY).distinct()
-    return keyed_ledger(ledger).join(export_keys, IMPORT_KEY, "left_anti") \
-        .select("id").join(ledger, "id")
+    return _by_key(ledger, transactions, "left_anti")
 
 
 def matched_transactions(ledger: DataFrame, transactions: DataFrame) -> DataFrame:
     """Stored rows whose import key the export still carries, unchanged."""
-    export_keys = transactions.select(*IMPORT_KEY).distinct()
-    return keyed_ledger(ledger).join(export_keys, IMPORT_KEY, "left_semi") \
-        .select("id").join(ledger, "id")
+    return _by_key(ledger, transactions, "left_semi")
 
 
 def merchant_renames(transactions: DataFrame, ledger: DataFrame) -> DataFrame:

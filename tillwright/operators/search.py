@@ -287,7 +287,7 @@ def _override_requests(ledger: DataFrame, positions: DataFrame, overrides: DataF
 
 
 def _feasible(mitm_max: int):
-    return (F.col("n") <= mitm_max) | (F.col("max_size").isNotNull() & (F.col("max_size") <= 3))
+    return (F.col("n") <= mitm_max) | (F.col("max_size").isNotNull() & (F.col("max_size") <= ss.MAX_LISTED))
 
 
 def override_search(ledger: DataFrame, positions: DataFrame, overrides: DataFrame,
@@ -296,7 +296,7 @@ def override_search(ledger: DataFrame, positions: DataFrame, overrides: DataFram
     """Searches reviewers asked for beyond the budget, listing every match up to their size limit.
 
     A request over at most ``mitm_max`` candidates runs as a meet-in-the-middle
-    search of any size; a larger one runs when its size limit is at most three.
+    search of any size; a larger one runs when its size limit is at most six.
     Any other request cannot be listed (its subsets grow as 2^n) and is
     reported by ``override_refusals`` instead.
     """
@@ -304,7 +304,7 @@ def override_search(ledger: DataFrame, positions: DataFrame, overrides: DataFram
     found = ss.mitm_list(cands, targets, keys, mitm_max, size_hi_col="max_size")
     large = sizes.where((F.col("n") > mitm_max) & _feasible(mitm_max)).select(*keys, "max_size")
     large_cands = cands.join(large.select(*keys), keys, "left_semi")
-    for limit in (1, 2, 3):
+    for limit in sorted(r["max_size"] for r in large.where("max_size >= 1").select("max_size").distinct().collect()):
         part_targets = targets.join(large.where(F.col("max_size") == limit).select(*keys), keys, "left_semi")
         found = found.unionByName(ss.bounded_list(large_cands, part_targets, keys, limit))
     return found.join(targets.select(*keys, "max_size"), keys) \
@@ -318,4 +318,4 @@ def override_refusals(ledger: DataFrame, positions: DataFrame, overrides: DataFr
     _, _, _, sizes = _override_requests(ledger, positions, overrides, recent_days, boundary_days)
     return sizes.where(~_feasible(mitm_max)).select(
         "account", "stage", "max_size", "n",
-        F.lit(f"more than {mitm_max} candidates need a size limit of at most 3").alias("reason"))
+        F.lit(f"more than {mitm_max} candidates need a size limit of at most {ss.MAX_LISTED}").alias("reason"))

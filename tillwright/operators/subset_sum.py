@@ -38,6 +38,7 @@ from tillwright.functions.ranking import row_number_within
 
 BLOCK = 512
 MAX_MITM = 40
+MAX_LISTED = 6  # rows of a match that can be listed for a group of any size
 
 
 def to_cents(amount: F.Column) -> F.Column:
@@ -74,13 +75,16 @@ def _half_sql(arr: str) -> dict:
     }
 
 
-def _enumerate_half(groups: DataFrame, keys: Sequence[str], side: str, with_ids: bool) -> DataFrame:
+def _enumerate_half(groups: DataFrame, keys: Sequence[str], side: str, with_ids: bool,
+                    size_hi_col: Optional[str] = None) -> DataFrame:
     h = "CAST(floor(size(items) / 2) AS INT)"
     arr_expr = f"slice(items, 1, {h})" if side == "left" else f"slice(items, {h} + 1, size(items) - {h})"
     sql = _half_sql("half")
-    parts = groups.select(*keys, "target", F.expr(arr_expr).alias("half"))
+    most = F.coalesce(F.col(size_hi_col), F.lit(MAX_MITM)) if size_hi_col else F.lit(MAX_MITM)
+    parts = groups.select(*keys, "target", most.alias("_most"), F.expr(arr_expr).alias("half"))
     parts = parts.repartition(*keys)
-    masks = parts.select(*keys, "target", "half", F.explode(F.expr(sql["masks"])).alias("mask"))
+    masks = parts.select(*keys, "target", "half", "_most", F.explode(F.expr(sql["masks"])).alias("mask")) \
+        .where(F.bit_count("mask") <= F.col("_most"))
     cols = [*keys, "target", F.expr(sql["sum"]).alias("sum"), F.bit_count("mask").cast("int").alias("bits")]
     if with_ids:
         cols.append(F.expr(sql["ids"]).alias("ids"))
@@ -118,9 +122,9 @@ def mitm_list(cands: DataFrame, targets: DataFrame, keys: Sequence[str], max_n:
               size_hi: Optional[int] = None, size_hi_col: Optional[str] = None) -> DataFrame:
     """Every match of groups of at most ``max_n`` candidates: (keys, size, ids ascending)."""
     groups = _collect_groups(cands, targets, keys, max_n)
-    left = _enumerate_half(groups, keys, "left", True) \
+    left = _enumerate_half(groups, keys, "left", True, size_hi_col) \
         .select(*keys, F.col("sum").alias("lsum"), F.col("bits").alias("lbits"), F.col("ids").alias("lids"))
-    right = _enumerate_half(groups, keys, "right", True) \
+    right = _enumerate_half(groups, keys, "right", True, size_hi_col) \
         .select(*keys, (F.col("target") - F.col("sum")).alias("lsum"),
                 F.col("bits").alias("rbits"), F.col("ids").alias("rids"))
     met = left.join(right, [*keys, "lsum"])
@@ -269,14 +273,39 @@ def bounded_count(cands: DataFrame, targets: DataFrame, keys: Sequence[str], siz
     return out.select(*keys, F.col("size").cast("int").alias("size"), "match_count")
 
 
+def _runs(cands: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Every subset of two or three rows: (keys, sum, first, last, ids ascending)."""
+    out = cands.select(*keys, F.col("cents").alias("sum"), F.col("id").alias("first"), F.col("id").alias("last"),
+                       F.array("id").alias("ids"))
+    more = cands.select(*keys, F.col("id").alias("_id"), F.col("cents").alias("_cents"))
+    for _ in range(size - 1):
+        out = out.join(more, list(keys)).where("_id > last") \
+            .select(*keys, (F.col("sum") + F.col("_cents")).alias("sum"), "first", F.col("_id").alias("last"),
+                    F.array_append("ids", F.col("_id")).alias("ids"))
+    return out
+
+
+def halves_list(cands: DataFrame, targets: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Every match of four to six rows: its smaller ids and its larger ids, each two or three, meet on their sums."""
+    rows = cands.join(targets.select(*keys), list(keys), "left_semi")
+    low = _runs(rows, keys, size // 2).join(targets.select(*keys, "target"), list(keys)) \
+        .select(*keys, (F.col("target") - F.col("sum")).alias("sum"), F.col("last").alias("low_last"),
+                F.col("ids").alias("low_ids"))
+    high = _runs(rows, keys, size - size // 2).select(*keys, "sum", "first", "ids")
+    return low.join(high, [*keys, "sum"]).where("low_last < first") \
+        .select(*keys, F.lit(size).alias("size"), F.concat("low_ids", "ids").alias("ids"))
+
+
 def bounded_list(cands: DataFrame, targets: DataFrame, keys: Sequence[str], size_hi: int) -> DataFrame:
-    if size_hi > 3:
-        raise ValueError("bounded-size search covers subsets of at most three rows")
+    """Every match of up to ``size_hi`` rows (at most ``MAX_LISTED``), for groups of any size."""
+    if size_hi > MAX_LISTED:
+        raise ValueError(f"bounded-size listing covers subsets of at most {MAX_LISTED} rows")
     parts = [singles_list(cands, targets, keys)]
     if size_hi >= 2:
         parts.append(pairs_list(cands, targets, keys))
     if size_hi >= 3:
         parts.append(triples_list(cands, targets, keys))
+    parts.extend(halves_list(cands, targets, keys, size) for size in range(4, size_hi + 1))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -34,9 +34,8 @@ def build_session(master: str | None = None, app_name: str = "tillwright",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none, one is derived from the warehouse folder (the
-    cluster's shared table location) and registered, so ``DataFrame.checkpoint``
-    and the engine's intermediate tables land on shared storage.
+    A local session without one gets a folder below its warehouse.  On a cluster
+    that could be a disk of the driver alone, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_tillwright_checkpoints"
     sc.setCheckpointDir(configured)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwright.functions.lineage import cut
 from tillwright.operators import ingest, positions
 from tillwright.schemas import BALANCES, EXPORT_ROWS, LEDGER_COLUMNS
 from tillwright.sources.state import StateStore, list_children, path_exists
@@ -29,15 +30,15 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
     """Stream Parquet files landing in a folder.
 
     ``source`` is a folder, optionally followed by ``::`` and a file-name glob
-    that selects which files of the folder belong to the stream.
+    that selects which tables of the folder belong to the stream.  A table may be a
+    single file or a folder of part files.
     """
     folder, _, name_glob = source.partition("::")
     reader = spark.readStream.format("parquet").schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    # As a path pattern, the name matches a folder too, and the files in it are all read.
+    return reader.load(f"{folder}/{name_glob[:-1]}[{name_glob[-1]}]" if name_glob else folder)
 
 
 def _versions(spark: SparkSession, out: str) -> list[int]:
@@ -66,7 +67,7 @@ def upsert_batches(out: str, keys: Sequence[str], schema: T.StructType,
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = transform(batch) if transform else batch
-        changed = changed.select(*schema.fieldNames())
+        changed = cut(changed.select(*schema.fieldNames()))  # read twice below
         earlier = [v for v in _versions(spark, out) if v < batch_id + 1]
         if earlier:
             previous = spark.read.schema(schema).parquet(f"{out}/{VERSION_PREFIX}{earlier[-1]:09d}")
