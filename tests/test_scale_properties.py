@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import os
 import random
 
 import pytest
@@ -12,6 +13,8 @@ from tillwright.functions.parsing import typed_money
 from tillwright.functions.ranking import row_number_within, running_sum_within
 from tillwright.operators import balances, ingest, reports
 from tillwright.operators import subset_sum as ss
+from tillwright.plans.reconcile import RunInputs, reconcile
+from tillwright.schemas import TABLES
 from tillwright.sources import exports
 from tillwright.streaming import pipelines
 
@@ -115,3 +118,13 @@ def test_checkpoint_history_skips_states_without_the_account(spark):
     got = {(r.account, r.state_name): (r.balance_change and float(r.balance_change), r.days_moved)
            for r in balances.checkpoint_history(saved).collect()}
     assert got == {("a", "s1"): (None, None), ("a", "s3"): (-3.0, -2), ("b", "s2"): (None, None)}
+
+
+def test_a_run_that_requires_integrity_writes_nothing_on_broken_rows(spark, scratch):
+    open_but_settled = (1, dt.date(2023, 5, 2), "shop", None, "a", "s", None, False, None, dt.date(2023, 5, 3))
+    ledger = spark.createDataFrame([open_but_settled], TABLES["ledger_rows"])
+    inputs = RunInputs(None, spark.createDataFrame([], TABLES["balance_rows"]), ledger,
+                       spark.createDataFrame([], TABLES["checkpoint_rows"]), require_integrity=True)
+    with pytest.raises(ValueError, match="broken ledger rows"):
+        reconcile(inputs, f"{scratch}/work")
+    assert not os.path.exists(f"{scratch}/work")

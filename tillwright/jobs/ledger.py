@@ -144,13 +144,19 @@ def manual_opening_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_checkpoints_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed checkpoints for new accounts and write the checkpoint table as a new version."""
+    """Seed checkpoints for new accounts and write the checkpoint table as a new version.
+
+    The first-day transactions of accounts that still lack an opening are written beside it.
+    """
     t = tables(spark, data_dir)
     rolled = bal.rollup_balances(t.balance_rows, t.rollup_rules)
     seeded = bal.seed_checkpoints(t.checkpoint_rows, t.ledger_rows, rolled, t.manual_openings)
-    store = StateStore(spark, new_work_path(spark, "seed_checkpoints"))
+    work = new_work_path(spark, "seed_checkpoints")
+    store = StateStore(spark, f"{work}/state")
     store.save(t.ledger_rows, seeded, note="seed checkpoints")
-    return store.load()[1]
+    written = store.load()[1]
+    bal.first_days_without_opening(t.ledger_rows, written).write.parquet(f"{work}/still_unseeded")
+    return written
 
 
 def still_unseeded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,10 +164,7 @@ def still_unseeded(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     rolled = bal.rollup_balances(t.balance_rows, t.rollup_rules)
     seeded = bal.seed_checkpoints(t.checkpoint_rows, t.ledger_rows, rolled, t.manual_openings)
-    first = bal.unseeded_accounts(t.ledger_rows, seeded) \
-        .select("account", F.col("earliest_date").alias("transaction_date"))
-    return t.ledger_rows.join(first, ["account", "transaction_date"], "left_semi") \
-        .select("id", "account", "transaction_date", "merchant", "amount")
+    return bal.first_days_without_opening(t.ledger_rows, seeded)
 
 
 def checkpoint_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,3 +196,11 @@ def checkpoint_history(saved: DataFrame) -> DataFrame:
     return saved.select("account", "state_name", "saved_at", "last_reconciled_balance", "last_reconciled_date",
                         (balance - F.lag(balance).over(order)).cast(MONEY).alias("balance_change"),
                         F.date_diff(date, F.lag(date).over(order)).alias("days_moved"))
+
+
+def first_days_without_opening(ledger: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """First-day transactions of ledger accounts that have no checkpoint."""
+    first = unseeded_accounts(ledger, checkpoints) \
+        .select("account", F.col("earliest_date").alias("transaction_date"))
+    return ledger.join(first, ["account", "transaction_date"], "left_semi") \
+        .select("id", "account", "transaction_date", "merchant", "amount")

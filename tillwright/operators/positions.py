@@ -90,11 +90,12 @@ def ledger_integrity(ledger: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return rows.select("id", "account", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
-def check_integrity(ledger: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The ledger, failing at execution time if any blocking integrity rule is broken."""
-    blocking = ledger_integrity(ledger, checkpoints).where(F.col("problem") != "null_statement")
-    bad = blocking.select(F.count(F.lit(1))).scalar()
-    return ledger.where(F.when(bad > 0, F.raise_error(F.lit("ledger integrity check failed"))).isNull())
+def require_integrity(ledger: DataFrame, checkpoints: DataFrame) -> None:
+    """Raise an error when the stored tables break an integrity rule; a null statement is tolerated."""
+    broken = ledger_integrity(ledger, checkpoints).where(F.col("problem") != "null_statement") \
+        .groupBy("problem").count().collect()  # one row per rule
+    if broken:
+        raise ValueError("broken ledger rows: " + ", ".join(sorted(f"{r['problem']} ({r['count']})" for r in broken)))
 
 
 def duplicate_charge_groups(ledger: DataFrame) -> DataFrame:

@@ -45,6 +45,7 @@ class RunInputs:
     manual_openings: Optional[DataFrame] = None
     rejections: Optional[DataFrame] = None
     cutoff: Optional[dt.date] = None
+    require_integrity: bool = False  # refuse to run, before anything is written, on broken stored rows
 
 
 @dataclass
@@ -67,6 +68,8 @@ def _step(df: DataFrame, work_path: str, name: str, stop_after: Optional[str]) -
 
 
 def _prepare(inputs: RunInputs, work_path: Optional[str], stop_after: Optional[str] = None):
+    if inputs.require_integrity:
+        positions.require_integrity(inputs.ledger, inputs.checkpoints)
     if inputs.export_rows is not None:
         imported = import_snapshot(inputs.export_rows, inputs.ledger, inputs.rules, inputs.cutoff,
                                    work_path=f"{work_path}/import_input")
