@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import math
 import os
 import random
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tillwright.functions.combinatorics import binomial_sum_expr
 from tillwright.functions.parsing import typed_money
 from tillwright.functions.ranking import row_number_within, running_sum_within
 from tillwright.operators import balances, ingest, reports
@@ -128,3 +130,12 @@ def test_a_run_that_requires_integrity_writes_nothing_on_broken_rows(spark, scra
     with pytest.raises(ValueError, match="broken ledger rows"):
         reconcile(inputs, f"{scratch}/work")
     assert not os.path.exists(f"{scratch}/work")
+
+
+def test_combination_counts_of_small_and_huge_groups(spark):
+    cases = [(n, lo, hi) for n in (1, 5, 40, 66, 67, 68, 70, 140, 3_000_000) for lo in (1, 2, 30) for hi in (1, 2, 3, n // 2, n)
+             if lo <= hi <= n]
+    rows = spark.createDataFrame(cases, "n long, lo long, hi long").withColumn("c", binomial_sum_expr("n", "lo", "hi"))
+    for r in rows.collect():
+        exact = sum(math.comb(r.n, k) for k in range(r.lo, min(r.hi, r.lo + 100) + 1))
+        assert r.c == (exact if exact < 2**63 else None), r

@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LONG_MAX = 9223372036854775807
+# C(n, r) is above the 64-bit range for 34 <= r <= n - 34.  So is a product after this many steps, and a sum
+# that goes on for this many terms beyond its first: longer sequences cannot change a result.
+TERMS = 68
 
 
 def subsets_expr(n: str) -> Column:
@@ -25,7 +28,7 @@ def _binomial_sql(n: str, r: str) -> str:
     step = (f"IF(p > {LONG_MAX}, p, IF(p * ({n} - {k} + i) > CAST({LONG_MAX} AS DECIMAL(38,0)) * i, "
             f"{over}, CAST(p * ({n} - {k} + i) / i AS DECIMAL(38,0))))")
     return (f"IF({k} <= 0, CAST(1 AS DECIMAL(38,0)), "
-            f"aggregate(sequence(1, CAST({k} AS INT)), CAST(1 AS DECIMAL(38,0)), (p, i) -> {step}))")
+            f"aggregate(sequence(1, CAST(least({k}, {TERMS}) AS INT)), CAST(1 AS DECIMAL(38,0)), (p, i) -> {step}))")
 
 
 def binomial_sum_expr(n: str, lo: str, hi: str) -> Column:
@@ -35,5 +38,5 @@ def binomial_sum_expr(n: str, lo: str, hi: str) -> Column:
     step = (f"IF(acc.o, acc, named_struct('s', acc.s + {term}, "
             f"'o', acc.s + {term} > {LONG_MAX}))")
     finish = "IF(acc.o, CAST(NULL AS BIGINT), CAST(acc.s AS BIGINT))"
-    return F.expr(f"IF({hi} < {lo}, 0L, aggregate(sequence(CAST({lo} AS INT), CAST({hi} AS INT)), "
+    return F.expr(f"IF({hi} < {lo}, 0L, aggregate(sequence(CAST({lo} AS INT), CAST(least({hi}, {lo} + {TERMS}) AS INT)), "
                   f"{acc0}, (acc, r) -> {step}, acc -> {finish}))")
