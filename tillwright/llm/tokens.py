@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 
 # White space other than single spaces and line ends between words: what it turns into depends on its surroundings.
-UNUSUAL_SPACE = re.compile(r"[\t\r\v\f\x1c-\x1f\x85\xa0  -     　]")
+UNUSUAL_SPACE = re.compile(r"[\t\r\v\f\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 40
 
