@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.functions.lineage import cut
 from tillwright.jobs._common import CUTOFF, tables
 from tillwright.operators import balances as bal
-from tillwright.operators import ingest, positions
+from tillwright.operators import ingest, positions, settle
 from tillwright.plans.importing import import_snapshot as import_plan
 from tillwright.schemas import LEDGER_COLUMNS
 from tillwright.session import new_work_path
@@ -121,6 +122,25 @@ def import_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.load()[0]
 
 
+def _latest_by_parent(t) -> DataFrame:
+    """The latest export's transactions under their parent accounts, as an import compares them."""
+    return import_plan(t.export_rows, t.ledger_rows, t.rollup_rules, cutoff=CUTOFF).transactions
+
+
+def settled_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, back-dated new transactions and vanished reconciled rows in periods already settled."""
+    t = tables(spark, data_dir)
+    return ingest.settled_period_changes(_latest_by_parent(t), t.ledger_rows, t.checkpoint_rows, CUTOFF)
+
+
+def returning_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that reviewers' decisions delete although the latest export still lists them."""
+    t = tables(spark, data_dir)
+    pos = cut(positions.account_discrepancies(t.ledger_rows, t.checkpoint_rows, t.balance_rows))
+    after = cut(settle.apply_decisions(t.ledger_rows, pos, t.decisions))
+    return ingest.returning_deletions(t.ledger_rows, after, _latest_by_parent(t))
+
+
 def post_import_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discrepancies after importing the latest export and rolling up sub-account balances."""
     t = tables(spark, data_dir)

@@ -95,6 +95,27 @@ def explain_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.explain_discrepancies(t.ledger_rows, pos, t.rejections)
 
 
+def requested_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each account ends once the over-budget searches that reviewers asked for are carried out.
+
+    The combinations found are written beside it for review.
+    """
+    t, pos = _positions(spark, data_dir)
+    outcomes, matches = search.requested_searches(t.ledger_rows, pos, t.search_overrides, t.rejections)
+    matches.write.parquet(new_work_path(spark, "requested_searches"))
+    return outcomes.select("account", "status", "stage")
+
+
+def details_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one CSV file per account that a run leaves with a discrepancy, and list the files."""
+    t, pos = _positions(spark, data_dir)
+    outcomes = search.explain_discrepancies(t.ledger_rows, pos, t.rejections)
+    left = cut(pos.join(outcomes.where(F.col("status").isin("needs_review", "unresolved", "over_budget")),
+                        "account", "left_semi"))
+    details = cut(reports.unresolved_details(t.ledger_rows, left))
+    return reports.export_details(details, left.select("account"), new_work_path(spark, "details_export"))
+
+
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per account with its figures and outcome."""
     t, pos = _positions(spark, data_dir)

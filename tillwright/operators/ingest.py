@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwright.functions import parsing
 from tillwright.functions.matching import contains_pairs
 from tillwright.functions.ranking import row_number_within
-from tillwright.schemas import LEDGER_COLUMNS
+from tillwright.schemas import LEDGER_COLUMNS, MONEY
 
 IMPORT_KEY = ["transaction_date", "original_statement", "amount", "account"]
 TRANSACTION_COLUMNS = ["line_no", "transaction_date", "merchant", "category", "account",
@@ -212,18 +212,58 @@ def amount_changes(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
     return stale.join(new, pair_key).select("id", "line_no", "old_amount", "new_amount")
 
 
+def settled_period_changes(transactions: DataFrame, ledger: DataFrame, checkpoints: DataFrame,
+                           cutoff: dt.date) -> DataFrame:
+    """Per account, what an export changes on or before the checkpoint date.
+
+    Added rows are export rows whose key is not stored, vanished rows are reconciled rows from ``cutoff`` on
+    that the export no longer lists.  Either kind breaks a balance that was already settled.
+    """
+    added = new_transactions(transactions, ledger).select("account", "transaction_date", "amount", F.lit(1).alias("way"))
+    gone = stale_transactions(ledger, transactions).where(F.col("reconciled") & (F.col("transaction_date") >= cutoff)) \
+        .select("account", "transaction_date", "amount", F.lit(-1).alias("way"))
+    settled = checkpoints.select("account", "last_reconciled_date")
+    rows = added.unionByName(gone).join(settled, "account").where("transaction_date <= last_reconciled_date")
+
+    def total(way: int):
+        return F.coalesce(F.sum(F.when(F.col("way") == way, F.col("amount"))), F.lit(0)).cast(MONEY)
+
+    return rows.groupBy("account", "last_reconciled_date").agg(
+        F.count_if(F.col("way") == 1).alias("added_count"), total(1).alias("added_total"),
+        F.count_if(F.col("way") == -1).alias("vanished_count"), total(-1).alias("vanished_total")) \
+        .withColumn("net_change", (F.col("added_total") - F.col("vanished_total")).cast(MONEY))
+
+
+def returning_deletions(before: DataFrame, after: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Rows of ``before`` missing from ``after`` that the next import of the export would bring back.
+
+    ``copies`` is how many export rows carry the deleted row's key.  A key that is still stored is not
+    imported again.
+    """
+    deleted = before.join(after.select("id"), "id", "left_anti") \
+        .withColumn("_statement", F.coalesce("original_statement", F.lit("")))
+    key = ["transaction_date", "_statement", "amount", "account"]
+    kept = keyed_ledger(after).select(*IMPORT_KEY).distinct().withColumnRenamed("original_statement", "_statement")
+    listed = transactions.groupBy(*IMPORT_KEY).agg(F.count(F.lit(1)).alias("copies")) \
+        .withColumnRenamed("original_statement", "_statement")
+    return deleted.join(kept, key, "left_anti").join(listed, key) \
+        .select("id", "account", "transaction_date", "merchant", "amount", "copies")
+
+
 # --- ledger updates --------------------------------------------------------------
 
 def append_transactions(ledger: DataFrame, new: DataFrame,
-                        import_date: Optional[dt.date] = None) -> DataFrame:
+                        import_date: Optional[dt.date] = None,
+                        numbered_after: Optional[DataFrame] = None) -> DataFrame:
     """Append ``new`` rows as open rows with fresh ids.
 
     The k-th new row in (import key columns, line_no) order gets id
-    max(stored id) + k.  Numbering is a distributed global row number, so a
+    max(stored id) + k.  ``numbered_after`` is the ledger that holds the stored ids when rows of
+    it are already deleted from ``ledger``, so no deleted row's id is given out again.  Numbering is a distributed global row number, so a
     large import is not funnelled through one task.
     """
     numbered = row_number_within(new, [], [*IMPORT_KEY, "line_no"], out="_k")
-    max_id = ledger.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
+    max_id = (ledger if numbered_after is None else numbered_after).select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
     added = numbered.select(
         (max_id + F.col("_k")).cast("long").alias("id"),
         "transaction_date", "merchant", "category", "account", "original_statement", "amount",

@@ -27,6 +27,7 @@ from tillwright.operators.positions import CANDIDATE_COLUMNS, open_items, search
 
 STAGE_ORDER = ["recent", "exact", "boundary", "full"]
 SEARCHED_STAGES = ["recent", "boundary", "full"]
+REQUESTED_STAGES = ["forced", "limited"]  # searches of all open rows that reviewers ask for in place of "full"
 RECENT_DAYS = 5
 BOUNDARY_DAYS = 3
 BUDGET_ROWS = 20
@@ -117,10 +118,11 @@ def stage_match_counts(ledger: DataFrame, positions: DataFrame, max_rows: int =
 
     ``exact`` is always searched; the other stages only within the budget.
     """
-    cands = cut(staged_candidates(ledger, positions, recent_days, boundary_days))
-    targets = stage_targets(positions)
     keys = ["account", "stage"]
-    sizes = ss.group_sizes(cands, keys)
+    staged = staged_candidates(ledger, positions, recent_days, boundary_days)
+    targets = stage_targets(positions)
+    sizes = cut(ss.group_sizes(staged, keys))
+    cands = cut(staged.join(sizes.where(F.col("n") <= max_rows), keys, "left_semi"))
     counts = ss.mitm_count(cands, targets, keys, max_rows) \
         .groupBy(*keys).agg(F.sum("match_count").alias("match_count"))
     searched = targets.select(*keys).join(sizes, keys, "left") \
@@ -140,13 +142,24 @@ def explain_discrepancies(ledger: DataFrame, positions: DataFrame, rejections: O
                           boundary_days: int = BOUNDARY_DAYS) -> DataFrame:
     """Outcome per account: status, winning stage and its match count."""
     counts = stage_match_counts(ledger, positions, max_rows, recent_days, boundary_days)
-    if rejections is not None:
-        rejected = rejections.select("account", "stage").distinct().withColumn("rejected", F.lit(True))
-        counts = counts.join(rejected, ["account", "stage"], "left")
-    else:
-        counts = counts.withColumn("rejected", F.lit(None).cast("boolean"))
-    counts = counts.withColumn("rejected", F.coalesce("rejected", F.lit(False)))
-    order = F.array_position(F.array(*[F.lit(s) for s in STAGE_ORDER]), F.col("stage"))
+    return _outcomes(positions, counts, rejections)
+
+
+def _rejected(like: DataFrame, rejections: Optional[DataFrame]) -> DataFrame:
+    """Distinct rejected (account, stage); who rejects the full search rejects what stands in for it."""
+    if rejections is None:
+        return like.select("account", "stage").limit(0)
+    named = F.when(F.col("stage") == "full", F.array(F.lit("full"), F.lit("forced"), F.lit("limited"))) \
+             .otherwise(F.array("stage"))
+    return rejections.select("account", F.explode(named).alias("stage")).distinct()
+
+
+def _outcomes(positions: DataFrame, counts: DataFrame, rejections: Optional[DataFrame]) -> DataFrame:
+    """Status, winning stage and match count per account, from (account, stage, searched, match_count)."""
+    rejected = _rejected(counts, rejections).withColumn("rejected", F.lit(True))
+    counts = counts.join(rejected, ["account", "stage"], "left") \
+        .withColumn("rejected", F.coalesce("rejected", F.lit(False)))
+    order = F.array_position(F.array(*[F.lit(s) for s in STAGE_ORDER + REQUESTED_STAGES]), F.col("stage"))
     hit = ~F.col("rejected") & F.col("searched") & (F.col("match_count") > 0)
     per_account = counts.groupBy("account").agg(
         F.min(F.when(hit, F.struct(order.alias("o"), F.col("stage"), F.col("match_count")))).alias("win"),
@@ -301,14 +314,60 @@ def override_search(ledger: DataFrame, positions: DataFrame, overrides: DataFram
     reported by ``override_refusals`` instead.
     """
     keys, cands, targets, sizes = _override_requests(ledger, positions, overrides, recent_days, boundary_days)
+    return _list_requests(cands, targets, sizes, keys, mitm_max) \
+        .join(targets.select(*keys, "max_size"), keys).select("account", "stage", "max_size", "size", "ids")
+
+
+def _list_requests(cands: DataFrame, targets: DataFrame, sizes: DataFrame, keys: list, mitm_max: int) -> DataFrame:
+    """Matches (keys, size, ids) of every request that can be listed; one job part per distinct size limit."""
     found = ss.mitm_list(cands, targets, keys, mitm_max, size_hi_col="max_size")
     large = sizes.where((F.col("n") > mitm_max) & _feasible(mitm_max)).select(*keys, "max_size")
     large_cands = cands.join(large.select(*keys), keys, "left_semi")
     for limit in sorted(r["max_size"] for r in large.where("max_size >= 1").select("max_size").distinct().collect()):
         part_targets = targets.join(large.where(F.col("max_size") == limit).select(*keys), keys, "left_semi")
         found = found.unionByName(ss.bounded_list(large_cands, part_targets, keys, limit))
-    return found.join(targets.select(*keys, "max_size"), keys) \
-        .select("account", "stage", "max_size", "size", "ids")
+    return found
+
+
+def requested_searches(ledger: DataFrame, positions: DataFrame, overrides: DataFrame,
+                       rejections: Optional[DataFrame] = None, max_rows: int = BUDGET_ROWS,
+                       recent_days: int = RECENT_DAYS, boundary_days: int = BOUNDARY_DAYS,
+                       mitm_max: int = ss.MAX_MITM) -> tuple[DataFrame, DataFrame]:
+    """The staged search with over-budget stages searched where reviewers asked for it.
+
+    A request for ``recent`` or ``boundary`` searches that stage; ``full`` (or ``forced``) and then
+    ``limited`` stand in for a full search over budget.  Requests for stages within budget change
+    nothing.  Returns the outcomes and the matches of every winning stage: (account, stage, combo_no,
+    size, ids).  Outcomes are exact for any request; of a request that ``override_refusals``
+    names, only matches of up to three rows are listed.  A requested stage's match count of 2 means several.
+    """
+    keys = ["account", "stage"]
+    counts = cut(stage_match_counts(ledger, positions, max_rows, recent_days, boundary_days))
+    stage = F.when(F.col("stage").isin("full", "forced"), "forced") \
+             .when(F.col("stage").isin("recent", "boundary", "limited"), F.col("stage"))
+    over = counts.where(~F.col("searched")).select("account", F.col("stage").alias("covers"), "n")
+    requests = cut(overrides.select("account", stage.alias("stage"), "max_size").groupBy(*keys)
+                   .agg(F.when(F.count_if(F.col("max_size").isNull()) == 0, F.max("max_size")).alias("max_size"))
+                   .withColumn("covers", F.when(F.col("stage").isin(*REQUESTED_STAGES), "full").otherwise(F.col("stage")))
+                   .join(over, ["account", "covers"]))
+    run = requests.join(_rejected(requests, rejections), keys, "left_anti")
+    cands = cut(staged_candidates(ledger, positions, recent_days, boundary_days).withColumnRenamed("stage", "covers")
+                .join(run.select(*keys, "covers"), ["account", "covers"]).select(*keys, "id", "cents"))
+    targets = cut(run.join(_searched(positions).select("account", "target"), "account")
+                  .select(*keys, "n", "max_size", ss.to_cents(F.col("target")).alias("target"),
+                          F.when(F.col("stage") == "recent", 2).otherwise(1).alias("enough")))
+    found = ss.count_up_to_two(cands, targets, keys)
+    answered = requests.select(*keys, F.lit(True).alias("searched")).join(found, keys, "left") \
+        .withColumn("match_count", F.coalesce("match_count", F.lit(0)))
+    replaced = requests.select("account", F.col("covers").alias("stage")).distinct()
+    merged = counts.join(replaced, keys, "left_anti").select(*answered.columns).unionByName(answered)
+    outcomes = cut(_outcomes(positions, merged, rejections))
+
+    listable = F.when(_feasible(mitm_max), F.col("max_size")).otherwise(3)
+    won = targets.withColumn("max_size", listable).join(outcomes, keys, "left_semi")
+    asked = rank_matches(_list_requests(cands, won, won.select(*keys, "n", "max_size"), keys, mitm_max))
+    matches = winning_matches(ledger, positions, outcomes.join(requests, keys, "left_anti"), max_rows)
+    return outcomes, matches.unionByName(asked.select(*matches.columns))
 
 
 def override_refusals(ledger: DataFrame, positions: DataFrame, overrides: DataFrame,

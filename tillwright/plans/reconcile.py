@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillwright.operators import balances as bal
 from tillwright.operators import positions, reports, search, settle
-from tillwright.plans.importing import import_snapshot
+from tillwright.plans.importing import ImportResult, import_snapshot
 from tillwright.session import new_work_path
 from tillwright.sources.state import is_committed, materialize, save_state
 
@@ -45,6 +45,9 @@ class RunInputs:
     manual_openings: Optional[DataFrame] = None
     rejections: Optional[DataFrame] = None
     cutoff: Optional[dt.date] = None
+    search_overrides: Optional[DataFrame] = None  # searches over budget that reviewers asked for
+    purge_expired: bool = False  # delete open rows dated before the cutoff
+    stale_mode: str = "none"  # "all" deletes every stored row that the export no longer lists
     require_integrity: bool = False  # refuse to run, before anything is written, on broken stored rows
 
 
@@ -57,7 +60,7 @@ class RunResult:
     summary: DataFrame
     matches: DataFrame
     details: DataFrame
-    import_counts: Optional[DataFrame] = None
+    imported: Optional[ImportResult] = None
 
 
 def _step(df: DataFrame, work_path: str, name: str, stop_after: Optional[str]) -> DataFrame:
@@ -72,17 +75,24 @@ def _prepare(inputs: RunInputs, work_path: Optional[str], stop_after: Optional[s
         positions.require_integrity(inputs.ledger, inputs.checkpoints)
     if inputs.export_rows is not None:
         imported = import_snapshot(inputs.export_rows, inputs.ledger, inputs.rules, inputs.cutoff,
+                                   purge=inputs.purge_expired, stale_mode=inputs.stale_mode,
                                    work_path=f"{work_path}/import_input")
-        ledger, counts = imported.ledger, imported.counts
+        ledger = imported.ledger
     else:
-        ledger, counts = inputs.ledger, None
+        ledger, imported = inputs.ledger, None
     ledger = _step(ledger, work_path, "import", stop_after)
     rolled = bal.rollup_balances(inputs.balances, inputs.rules) if inputs.rules is not None else inputs.balances
     checkpoints = bal.seed_checkpoints(inputs.checkpoints, ledger, rolled, inputs.manual_openings)
     checkpoints = _step(checkpoints, work_path, "seed", stop_after)
     pos = _step(positions.account_discrepancies(ledger, checkpoints, rolled), work_path, "positions", stop_after)
-    outcomes = _step(search.explain_discrepancies(ledger, pos, inputs.rejections), work_path, "search", stop_after)
-    return ledger, checkpoints, pos, outcomes, counts
+    if inputs.search_overrides is None:
+        outcomes = _step(search.explain_discrepancies(ledger, pos, inputs.rejections), work_path, "search", stop_after)
+        matches = search.winning_matches(ledger, pos, outcomes)
+    else:
+        outcomes, matches = search.requested_searches(ledger, pos, inputs.search_overrides, inputs.rejections)
+        matches = materialize(matches, f"{work_path}/matches")
+        outcomes = _step(outcomes, work_path, "search", stop_after)
+    return ledger, checkpoints, pos, outcomes, matches, imported
 
 
 def reconcile(inputs: RunInputs, work_path: Optional[str] = None, stop_after: Optional[str] = None) -> RunResult:
@@ -97,20 +107,26 @@ def reconcile(inputs: RunInputs, work_path: Optional[str] = None, stop_after: Op
     """
     if work_path is None:
         work_path = new_work_path(inputs.balances.sparkSession, "reconcile")
-    ledger, checkpoints, pos, outcomes, counts = _prepare(inputs, work_path, stop_after)
-    pending = outcomes.where(F.col("status") == "pending")
-    members = search.stage_matches(ledger, pos, "recent", pending) \
-        .select("account", F.explode("ids").alias("id"))
+    ledger, checkpoints, pos, outcomes, found, imported = _prepare(inputs, work_path, stop_after)
+    pending = outcomes.where(F.col("status") == "pending").select("account")
+    single = found.join(pending, "account", "left_semi")
+    members = single.select("account", F.explode("ids").alias("id"))
+    if inputs.search_overrides is not None:
+        # A single match too large to list leaves its account for a person.
+        unlisted = pending.join(single, "account", "left_anti").withColumn("_unlisted", F.lit(True))
+        settling = outcomes.join(unlisted, "account", "left").where("_unlisted IS NULL").drop("_unlisted")
+    else:
+        settling = outcomes
     closed = settle.close_balanced(ledger, pos)
-    settled_ledger = settle.settle_pending(closed, pos, outcomes, members)
-    settled = outcomes.where(F.col("status").isin(*AUTO_SETTLED))
+    settled_ledger = settle.settle_pending(closed, pos, settling, members)
+    settled = settling.where(F.col("status").isin(*AUTO_SETTLED))
     new_checkpoints = settle.advance_checkpoints(checkpoints, pos, settled)
-    review = outcomes.where(F.col("status") == "needs_review")
-    matches = search.winning_matches(ledger, pos, review)
+    review = outcomes.where(F.col("status") == "needs_review").select("account")
+    matches = found.join(review, "account", "left_semi")
     summary = reports.reconciliation_summary(pos, outcomes)
     unsettled = outcomes.where(~F.col("status").isin(*AUTO_SETTLED)).select("account")
     details = reports.unresolved_details(ledger, pos.join(unsettled, "account", "left_semi"))
-    return RunResult(settled_ledger, new_checkpoints, pos, outcomes, summary, matches, details, counts)
+    return RunResult(settled_ledger, new_checkpoints, pos, outcomes, summary, matches, details, imported)
 
 
 def apply_review(inputs: RunInputs, decisions: DataFrame, work_path: Optional[str] = None) -> RunResult:
@@ -126,7 +142,7 @@ def apply_review(inputs: RunInputs, decisions: DataFrame, work_path: Optional[st
     new_checkpoints = settle.advance_checkpoints(first.checkpoints, first.positions, decided)
     summary = first.summary.join(validation.select("account", "valid", "reason"), "account", "left")
     return RunResult(decided_ledger, new_checkpoints, first.positions, first.outcomes, summary,
-                     first.matches, first.details, first.import_counts)
+                     first.matches, first.details, first.imported)
 
 
 def finish(result: RunResult, state_path: str) -> str:

@@ -1,8 +1,9 @@
 """Carry the ledger and checkpoint tables from run to run.
 
-A saved state is a folder holding ``ledger/`` and ``checkpoints/`` as Parquet
-and a ``_committed/`` marker that is written only after both tables are
-complete.  A state is never overwritten: each save goes to a new folder, so a
+A saved state is a folder holding, in a folder of its own per attempt to save,
+``ledger/`` and ``checkpoints/`` as Parquet and a ``_committed/`` marker that is
+written only after both tables are complete.  Nothing is ever overwritten or
+removed: a save that stopped part way stays beside the one that replaced it, and a
 run can read one version while writing the next.  ``StateStore`` numbers the
 versions under one root and loads the newest committed one.
 """
@@ -10,6 +11,7 @@ versions under one root and loads the newest committed one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from typing import Optional, Tuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,22 +57,34 @@ def save_state(ledger: DataFrame, checkpoints: DataFrame, path: str,
                note: Optional[str] = None) -> str:
     """Write both tables under ``path``, then the commit marker.
 
-    A committed state is never overwritten; the tables of an incomplete save
-    at ``path`` are written again.
+    A committed state is never overwritten.  An incomplete save at ``path`` is left as it is and passed over.
     """
     spark = ledger.sparkSession
     if is_committed(spark, path):
         raise FileExistsError(f"a committed state already exists at {path}")
-    ledger.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{path}/{LEDGER_DIR}")
-    checkpoints.select(*CHECKPOINT_COLUMNS).write.mode("overwrite").parquet(f"{path}/{CHECKPOINTS_DIR}")
+    attempt = f"{path}/{uuid.uuid4().hex}"
+    ledger.select(*LEDGER_COLUMNS).write.parquet(f"{attempt}/{LEDGER_DIR}")
+    checkpoints.select(*CHECKPOINT_COLUMNS).write.parquet(f"{attempt}/{CHECKPOINTS_DIR}")
     marker = spark.createDataFrame(
         [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)], "saved_at timestamp, note string")
-    marker.coalesce(1).write.mode("overwrite").json(f"{path}/{COMMIT_DIR}")
+    marker.coalesce(1).write.json(f"{attempt}/{COMMIT_DIR}")
     return path
 
 
+def complete_attempt(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> Optional[str]:
+    """The folder under ``path`` of an attempt that finished, or None; the first by name if there are several."""
+    for name in sorted(list_children(spark, path)):
+        if path_exists(spark, f"{path}/{name}/{marker}"):
+            return f"{path}/{name}"
+    return None
+
+
+def _committed_attempt(spark: SparkSession, path: str) -> Optional[str]:
+    return complete_attempt(spark, path, f"{COMMIT_DIR}/_SUCCESS")
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
-    return all(path_exists(spark, f"{path}/{d}/_SUCCESS") for d in (LEDGER_DIR, CHECKPOINTS_DIR, COMMIT_DIR))
+    return _committed_attempt(spark, path) is not None
 
 
 def load_state(spark: SparkSession, path: Optional[str]) -> Tuple[DataFrame, DataFrame]:
@@ -81,10 +95,11 @@ def load_state(spark: SparkSession, path: Optional[str]) -> Tuple[DataFrame, Dat
     """
     if path is None or not path_exists(spark, path):
         return empty_ledger(spark), empty_checkpoints(spark)
-    if not is_committed(spark, path):
+    saved = _committed_attempt(spark, path)
+    if saved is None:
         raise IncompleteStateError(f"state under {path} is incomplete")
-    ledger = spark.read.schema(LEDGER).parquet(f"{path}/{LEDGER_DIR}")
-    checkpoints = spark.read.schema(CHECKPOINTS).parquet(f"{path}/{CHECKPOINTS_DIR}")
+    ledger = spark.read.schema(LEDGER).parquet(f"{saved}/{LEDGER_DIR}")
+    checkpoints = spark.read.schema(CHECKPOINTS).parquet(f"{saved}/{CHECKPOINTS_DIR}")
     return ledger, checkpoints
 
 
@@ -126,14 +141,15 @@ class StateStore:
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet under ``path`` and read it back, cutting its lineage.
 
-    When ``path`` already holds a complete write (a ``_SUCCESS`` marker) it is
-    read as it is, so a run that stopped part way resumes after its last
-    finished step; an incomplete folder is written again.
+    When ``path`` already holds a complete write it is read as it is, so a run that stopped
+    part way resumes after its last finished step.  Each attempt writes to a folder of its own.
     """
     spark = df.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    done = complete_attempt(spark, path)
+    if done is None:
+        done = f"{path}/{uuid.uuid4().hex}"
+        df.write.parquet(done)
+    return spark.read.schema(df.schema).parquet(done)
 
 
 __all__ = ["IncompleteStateError", "StateStore", "save_state", "load_state", "is_committed",

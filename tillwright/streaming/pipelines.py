@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tillwright.functions.lineage import cut
 from tillwright.operators import ingest, positions
 from tillwright.schemas import BALANCES, EXPORT_ROWS, LEDGER_COLUMNS
-from tillwright.sources.state import StateStore, list_children, path_exists
+from tillwright.sources.state import StateStore, complete_attempt, list_children, materialize
 
 VERSION_PREFIX = "v"
 
@@ -45,7 +45,15 @@ def _versions(spark: SparkSession, out: str) -> list[int]:
     names = list_children(spark, out)
     found = [int(n[len(VERSION_PREFIX):]) for n in names
              if n.startswith(VERSION_PREFIX) and n[len(VERSION_PREFIX):].isdigit()]
-    return sorted(v for v in found if path_exists(spark, f"{out}/{VERSION_PREFIX}{v:09d}/_SUCCESS"))
+    return sorted(v for v in found if complete_attempt(spark, _version_path(out, v)))
+
+
+def _version_path(out: str, version: int) -> str:
+    return f"{out}/{VERSION_PREFIX}{version:09d}"
+
+
+def _read_version(spark: SparkSession, out: str, version: int, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(complete_attempt(spark, _version_path(out, version)))
 
 
 def read_latest(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
@@ -53,11 +61,12 @@ def read_latest(spark: SparkSession, out: str, schema: T.StructType) -> DataFram
     versions = _versions(spark, out)
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out}/{VERSION_PREFIX}{versions[-1]:09d}")
+    return _read_version(spark, out, versions[-1], schema)
 
 
 def write_version(df: DataFrame, out: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{out}/{VERSION_PREFIX}{version:09d}")
+    """Write a version once; a batch that is run again finds it complete and leaves it."""
+    materialize(df, _version_path(out, version))
 
 
 def upsert_batches(out: str, keys: Sequence[str], schema: T.StructType,
@@ -70,7 +79,7 @@ def upsert_batches(out: str, keys: Sequence[str], schema: T.StructType,
         changed = cut(changed.select(*schema.fieldNames()))  # read twice below
         earlier = [v for v in _versions(spark, out) if v < batch_id + 1]
         if earlier:
-            previous = spark.read.schema(schema).parquet(f"{out}/{VERSION_PREFIX}{earlier[-1]:09d}")
+            previous = _read_version(spark, out, earlier[-1], schema)
             merged = previous.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed)
         else:
             merged = changed
