@@ -87,12 +87,16 @@ def _prepare(inputs: RunInputs, work_path: Optional[str], stop_after: Optional[s
     pos = _step(positions.account_discrepancies(ledger, checkpoints, rolled), work_path, "positions", stop_after)
     if inputs.search_overrides is None:
         outcomes = _step(search.explain_discrepancies(ledger, pos, inputs.rejections), work_path, "search", stop_after)
-        matches = search.winning_matches(ledger, pos, outcomes)
+        pending = outcomes.where(F.col("status") == "pending")
+        single = search.stage_matches(ledger, pos, "recent", pending)
+        matches = search.winning_matches(ledger, pos, outcomes.where(F.col("status") == "needs_review"))
     else:
         outcomes, matches = search.requested_searches(ledger, pos, inputs.search_overrides, inputs.rejections)
-        matches = materialize(matches, f"{work_path}/matches")
+        found = materialize(matches, f"{work_path}/matches")
         outcomes = _step(outcomes, work_path, "search", stop_after)
-    return ledger, checkpoints, pos, outcomes, matches, imported
+        single, matches = (found.join(outcomes.where(F.col("status") == s).select("account"), "account", "left_semi")
+                           for s in ("pending", "needs_review"))
+    return ledger, checkpoints, pos, outcomes, single, matches, imported
 
 
 def reconcile(inputs: RunInputs, work_path: Optional[str] = None, stop_after: Optional[str] = None) -> RunResult:
@@ -107,22 +111,17 @@ def reconcile(inputs: RunInputs, work_path: Optional[str] = None, stop_after: Op
     """
     if work_path is None:
         work_path = new_work_path(inputs.balances.sparkSession, "reconcile")
-    ledger, checkpoints, pos, outcomes, found, imported = _prepare(inputs, work_path, stop_after)
-    pending = outcomes.where(F.col("status") == "pending").select("account")
-    single = found.join(pending, "account", "left_semi")
+    ledger, checkpoints, pos, outcomes, single, matches, imported = _prepare(inputs, work_path, stop_after)
     members = single.select("account", F.explode("ids").alias("id"))
+    settling = outcomes
     if inputs.search_overrides is not None:
         # A single match too large to list leaves its account for a person.
-        unlisted = pending.join(single, "account", "left_anti").withColumn("_unlisted", F.lit(True))
-        settling = outcomes.join(unlisted, "account", "left").where("_unlisted IS NULL").drop("_unlisted")
-    else:
-        settling = outcomes
+        settling = outcomes.where(F.col("status") != "pending") \
+            .unionByName(outcomes.join(single.select("account"), "account", "left_semi"))
     closed = settle.close_balanced(ledger, pos)
     settled_ledger = settle.settle_pending(closed, pos, settling, members)
     settled = settling.where(F.col("status").isin(*AUTO_SETTLED))
     new_checkpoints = settle.advance_checkpoints(checkpoints, pos, settled)
-    review = outcomes.where(F.col("status") == "needs_review").select("account")
-    matches = found.join(review, "account", "left_semi")
     summary = reports.reconciliation_summary(pos, outcomes)
     unsettled = outcomes.where(~F.col("status").isin(*AUTO_SETTLED)).select("account")
     details = reports.unresolved_details(ledger, pos.join(unsettled, "account", "left_semi"))
