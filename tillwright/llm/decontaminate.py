@@ -80,7 +80,7 @@ class PieceIndex:
         out = {}
         for number, starts in begins.items():
             item_id, item = self.items[number]
-            budget, best, done = edit_budget(item, self.percent), None, -1
+            budget, best, done = edit_budget(item, self.percent), None, -len(item) - 1
             for start in sorted(starts):
                 if start < done:
                     continue
