@@ -31,8 +31,11 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
         "tbody": ({"thead", "tbody", "tfoot", "tr"}, {"table"}), "tfoot": ({"thead", "tbody", "tr"}, {"table"}),
         "body": ({"head"}, {"html"})}
 SCOPE = {"table", "td", "th", "caption"}
-INVISIBLE = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden"""
-                       r"""|type\s*=\s*["']?hidden""", re.I)
+# What can stand in a head; anything else ends it.
+HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style",
+        "template", "title"}
+HIDING = re.compile("hidden|style", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]*)))?""")
 NAME = re.compile(r"/?([a-zA-Z][^\s/>]*)")
 START = re.compile(r"""start\s*=\s*["']?(\d{1,9})""", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -81,6 +84,20 @@ def tags(html: str) -> Iterator[tuple[str, str, str]]:
             at = inner_end
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element with these attributes is invisible, by its ``hidden`` attribute or its style."""
+    if not HIDING.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(attributes):
+        values.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+    style = {}
+    for declaration in sorted(unescape(values.get("style", "")).lower().split(";"), key=lambda d: "!" in d):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.partition("!")[0].strip()
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 class Page:
     """Text being laid out: finished lines, the line under way and the space owed before the next one."""
 
@@ -163,6 +180,9 @@ def visible_text(html: str | None) -> str:
             page.gap = 1
 
     for kind, value, attributes in tags(html or ""):
+        if open_tags and open_tags[-1][0] == "head" and (
+                kind == "open" and value not in HEAD or kind == "text" and value.strip(" \t\n\r\f")):
+            close("head")
         if kind == "text":
             if hidden:
                 continue
@@ -190,7 +210,7 @@ def visible_text(html: str | None) -> str:
                 if inner >= 0 and open_tags[inner][0] == "p":
                     while len(open_tags) > inner:
                         close("p")
-            unseen = value in UNSEEN or bool(attributes and INVISIBLE.search(attributes))
+            unseen = value in UNSEEN or hides(attributes)
             if value in VOID:
                 if not hidden and not unseen and value in ("br", "hr"):
                     end_line()
