@@ -76,13 +76,17 @@ def _shape(token: str, digits: str) -> list[float]:
 
 
 def build_graph(texts: list[str], found: list[list[tuple[str, int, int]]]) -> Graph:
-    """Tokens with a digit or at sign; each is linked to its neighbour and to the last token it resembles."""
+    """Tokens with a digit or at sign; each is linked to its neighbour and to one token that stands for all it resembles.
+
+    That is the first of them with a known label, or else the first, so evidence reaches every repeat at once.
+    """
     features, known, links, spans = [], [], [], []
     for number, (text, matches) in enumerate(zip(texts, found)):
         if not TELLING.search(text):
             continue
         marks = sorted((a, b, KINDS.index(kind) + 1) for kind, a, b in matches)
-        alike: dict[str, int] = {}
+        alike: dict[str, list[int]] = {}
+        chained = set()
         before, at = -1, 0
         for m in TOKEN.finditer(text):
             token = m[0].strip(EDGES)
@@ -99,10 +103,14 @@ def build_graph(texts: list[str], found: list[list[tuple[str, int, int]]]) -> Gr
             spans.append((number, start, end))
             if before >= 0:
                 links.append((before, node, 0))
+                chained.add((before, node))
             key = digits[-7:] if len(digits) >= 7 and "@" not in token else token.lower()
-            if key in alike and alike[key] != before:
-                links.append((alike[key], node, 1))
-            alike[key] = before = node
+            alike.setdefault(key, []).append(node)
+            before = node
+        for nodes in alike.values():
+            hub = next((n for n in nodes if known[n]), nodes[0])
+            pairs = ((min(hub, n), max(hub, n)) for n in nodes if n != hub)
+            links += [(*pair, 1) for pair in pairs if pair not in chained]
     return Graph(np.array(features, float).reshape(len(spans), len(_shape("0", "0"))), np.array(known, int),
                  np.array(links, int).reshape(-1, 3), spans)
 
@@ -175,11 +183,10 @@ def find(texts: list[str], model: SkipChain | None, least: float = 0.9) -> list[
     found = [patterns(t) for t in texts]
     if model:
         graph = build_graph(texts, found)
-        if graph.known.any():
-            chance = model.marginals(graph)
-            for i in np.flatnonzero((graph.known == 0) & (chance[:, 1:].max(1) >= least)):
-                number, start, end = graph.spans[i]
-                found[number].append((KINDS[int(chance[i, 1:].argmax())], start, end))
+        chance = model.marginals(graph)
+        for i in np.flatnonzero((graph.known == 0) & (chance[:, 1:].max(1) >= least)):
+            number, start, end = graph.spans[i]
+            found[number].append((KINDS[int(chance[i, 1:].argmax())], start, end))
     return [sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])) for spans in found]
 
 
