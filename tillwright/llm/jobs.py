@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.llm import chat, decontaminate, html_text, langid, packing, passages, pii, quality, simhash, wavelet
+from tillwright.llm import (chat, decontaminate, html_text, infill, langid, merkle, packing, passages, pii, quality,
+                            rendezvous, simhash, wavelet)
 from tillwright.session import new_work_path
 
 
@@ -89,3 +90,35 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each occurrence of a long paragraph that repeats across the documents, and whether it can be removed."""
     return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread all documents over eight equal shards by id, and list each as read back from them.
+
+    ``grown_shard`` is where a document would be if a ninth shard were added.
+    """
+    docs, path = table(spark, data_dir, "documents"), new_work_path(spark, "document-shards")
+    rendezvous.write_shards(docs, "doc_id", [1] * 8, path)
+    text, doc_id = F.coalesce("record.text", F.lit("")), F.col("record.doc_id")
+    return rendezvous.with_slots(rendezvous.read_shards(spark, path, docs).select(
+        doc_id, (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", rendezvous.shard_of(doc_id, [1] * 9).alias("grown_shard"), "place"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents for learning to fill in the middle, with digests of outputs and restored texts."""
+    return infill.restoration_digests(infill.fill_in_middle(table(spark, data_dir, "documents")))
+
+
+def checked_manifest(docs: DataFrame) -> DataFrame:
+    """A manifest of documents, and whether each row as it was ``received`` still leads to its root.
+
+    ``received`` is a struct column of ``docs`` with the same fields as the documents.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    received = merkle.leaf(*[F.col("received")[f] for f in fields])
+    rows = merkle.manifest(docs, F.col("lang"), F.col("doc_id"), [F.col(f) for f in fields],
+                           F.struct("doc_id", received.alias("received")))
+    root = merkle.folded(F.col("kept.received"), F.col("proof"))
+    return rows.select("kept.doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+                       root.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
