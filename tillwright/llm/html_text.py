@@ -10,8 +10,11 @@ Nothing recurses, so pages may be nested to any depth.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +34,7 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
         "tbody": ({"thead", "tbody", "tfoot", "tr"}, {"table"}), "tfoot": ({"thead", "tbody", "tr"}, {"table"}),
         "body": ({"head"}, {"html"})}
 SCOPE = {"table", "td", "th", "caption"}
+STRUCTURE = {"table", "tr", "tbody", "thead", "tfoot", "body", "html"}  # their end tags also reach out of a cell
 # What can stand in a head; anything else ends it.
 HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style",
         "template", "title"}
@@ -39,6 +43,7 @@ ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|
 NAME = re.compile(r"/?([a-zA-Z][^\s/>]*)")
 START = re.compile(r"""start\s*=\s*["']?(\d{1,9})""", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
+DIGITS = re.compile(r"\s*0*([0-9]{1,9})")
 WIDEST = 40
 
 
@@ -84,18 +89,32 @@ def tags(html: str) -> Iterator[tuple[str, str, str]]:
             at = inner_end
 
 
-def hides(attributes: str) -> bool:
-    """Whether an element with these attributes is invisible, by its ``hidden`` attribute or its style."""
-    if not HIDING.search(attributes):
-        return False
+def read_attributes(attributes: str) -> dict[str, str]:
+    """Values by lower-case name; of repeated attributes the first counts."""
     values: dict[str, str] = {}
     for m in ATTRIBUTE.finditer(attributes):
         values.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
-    style = {}
+    return values
+
+
+def visibility(tag: str, attributes: str) -> tuple[bool, bool | None]:
+    """Whether an element is left out with all that it holds, and whether its own text shows (None: as around it)."""
+    if tag in UNSEEN:
+        return True, None
+    if tag != "dialog" and not HIDING.search(attributes):
+        return False, None
+    values, style = read_attributes(attributes), {}
     for declaration in sorted(unescape(values.get("style", "")).lower().split(";"), key=lambda d: "!" in d):
         name, _, value = declaration.partition(":")
         style[name.strip()] = value.partition("!")[0].strip()
-    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+    gone = "hidden" in values or style.get("display") == "none" or tag == "dialog" and "open" not in values
+    return gone, {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility", ""))
+
+
+def _span(attributes: dict[str, str], name: str, most: int) -> int:
+    """How many columns or rows a cell covers; ``most`` is the standard's limit."""
+    digits = DIGITS.match(attributes.get(name, ""))
+    return min(max(int(digits[1]), 1), most) if digits else 1
 
 
 class Page:
@@ -125,17 +144,51 @@ class Page:
         self.gap = 0
 
 
-def _table(rows: list[list[list[str]]]) -> list[str]:
-    """Lines of a table with its columns aligned; a cell wider than ``WIDEST`` pushes its own row only."""
+@dataclass
+class Cell:
+    """A table cell: its lines once they are laid out, and how many columns and rows it covers."""
+
+    columns: int = 1
+    rows: int = 1
+    lines: list[str] = field(default_factory=list)
+
+
+def _table(rows: list[list[Cell]]) -> list[str]:
+    """Lines of a table with its columns aligned; a cell wider than ``WIDEST`` pushes its own row only.
+
+    A cell's text stands in the first row and column that it covers, and other cells keep clear of the rest.
+    """
     widths: list[int] = []
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths.extend([0] * (i + 1 - len(widths)))
-            widths[i] = max(widths[i], *(min(WIDEST, len(line)) for line in cell), 0)
+    taken: dict[int, int] = {}  # column: number of the row from which it is free again
+    placed = []
+    for number, row in enumerate(rows):
+        at, places = 0, []
+        for cell in row:
+            while taken.get(at, 0) > number:
+                at += 1
+            places.append(at)
+            if cell.rows > 1:
+                taken.update(dict.fromkeys(range(at, at + cell.columns), number + cell.rows))
+            widths.extend([0] * (at + 1 - len(widths)))
+            if cell.columns == 1:
+                widths[at] = max(widths[at], *(min(WIDEST, len(line)) for line in cell.lines), 0)
+            at += cell.columns
+        placed.append(places)
+    for row, places in zip(rows, placed):
+        for cell, at in zip(row, places):
+            covered = widths[at:at + cell.columns]
+            need = max((min(WIDEST, len(line)) for line in cell.lines), default=0) - sum(covered) - 2 * (len(covered) - 1)
+            widths[at + len(covered) - 1] += max(need, 0)
+    starts = [0, *accumulate(w + 2 if w else 0 for w in widths)]  # empty columns take no room
     out = []
-    for row in rows:
-        for k in range(max((len(cell) for cell in row), default=0)):
-            out.append("  ".join((cell[k] if k < len(cell) else "").ljust(w) for cell, w in zip(row, widths)).rstrip())
+    for row, places in zip(rows, placed):
+        for k in range(max((len(cell.lines) for cell in row), default=0)):
+            line, pushed = "", 0
+            for cell, at in zip(row, places):
+                if k < len(cell.lines) and cell.lines[k]:
+                    line = line.ljust(starts[at] + pushed) + cell.lines[k]
+                    pushed = max(pushed, len(line) + 2 - starts[min(at + cell.columns, len(widths))])
+            out.append(line.rstrip())
     return out
 
 
@@ -143,7 +196,11 @@ def visible_text(html: str | None) -> str:
     """All visible text of a page; an empty string for null or empty markup."""
     page, open_tags, lists, marker = Page(), [], [], ""
     outer: list[tuple[Page, list, list, str]] = []  # of each table: the page around it, its rows, the lists around it
-    hidden = verbatim = 0
+    places = defaultdict(list)  # where open tags of each name stand in ``open_tags``
+    hidden, verbatim, shown = 0, 0, True
+
+    def last(names: Iterable[str]) -> int:
+        return max((places[n][-1] for n in names if places[n]), default=-1)
 
     def indent() -> str:
         nonlocal marker
@@ -154,9 +211,10 @@ def visible_text(html: str | None) -> str:
     def end_line(gap=0):
         page.end_line(gap, indent() if "".join(page.line).strip() else "")
 
-    def close(name: str) -> None:
-        nonlocal page, hidden, verbatim, lists, marker
-        tag, was_hidden, laid_out = open_tags.pop()
+    def close() -> None:
+        nonlocal page, hidden, verbatim, shown, lists, marker
+        tag, was_hidden, laid_out, shown = open_tags.pop()
+        places[tag].pop()
         hidden -= was_hidden
         verbatim -= tag == "pre" and laid_out
         if not laid_out:
@@ -169,7 +227,7 @@ def visible_text(html: str | None) -> str:
             marker = ""
         elif tag in ("td", "th") and outer and outer[-1][1]:
             end_line()
-            outer[-1][1][-1].append(page.lines)
+            outer[-1][1][-1][-1].lines = page.lines
             page = Page()
         elif tag == "table":
             end_line()
@@ -182,9 +240,9 @@ def visible_text(html: str | None) -> str:
     for kind, value, attributes in tags(html or ""):
         if open_tags and open_tags[-1][0] == "head" and (
                 kind == "open" and value not in HEAD or kind == "text" and value.strip(" \t\n\r\f")):
-            close("head")
+            close()
         if kind == "text":
-            if hidden:
+            if hidden or not shown:
                 continue
             value = unescape(value) if "&" in value else value
             if verbatim:
@@ -198,25 +256,20 @@ def visible_text(html: str | None) -> str:
         elif kind == "open":
             if value in ENDS:
                 ended, limit = ENDS[value]
-                for i in range(len(open_tags) - 1, -1, -1):
-                    if open_tags[i][0] in limit:
-                        break
-                    if open_tags[i][0] in ended:
-                        while len(open_tags) > i:
-                            close(open_tags[-1][0])
-            if value in BLOCKS:
-                inner = next((i for i in range(len(open_tags) - 1, max(-1, len(open_tags) - 9), -1)
-                              if open_tags[i][0] == "p" or open_tags[i][0] in SCOPE), -1)
-                if inner >= 0 and open_tags[inner][0] == "p":
-                    while len(open_tags) > inner:
-                        close("p")
-            unseen = value in UNSEEN or hides(attributes)
+                while last(ended) > last(limit):
+                    close()
+            if value in BLOCKS and last(["p"]) > last(SCOPE):
+                for _ in range(len(open_tags) - last(["p"])):
+                    close()
+            unseen, own = visibility(value, attributes)
             if value in VOID:
                 if not hidden and not unseen and value in ("br", "hr"):
                     end_line()
                 continue
             hidden += unseen
-            open_tags.append((value, unseen, not hidden))
+            places[value].append(len(open_tags))
+            open_tags.append((value, unseen, not hidden, shown))
+            shown = shown if own is None else own
             if hidden:
                 continue
             if value in BLOCKS:
@@ -238,18 +291,18 @@ def visible_text(html: str | None) -> str:
                 page, lists, marker = Page(), [], ""
             elif value == "tr" and outer:
                 outer[-1][1].append([])
-            elif value in ("td", "th") and outer and not outer[-1][1]:
-                outer[-1][1].append([])
+            elif value in ("td", "th") and outer:
+                if not outer[-1][1]:
+                    outer[-1][1].append([])
+                spans = read_attributes(attributes) if "span" in attributes.lower() else {}
+                outer[-1][1][-1].append(Cell(_span(spans, "colspan", 1000), _span(spans, "rowspan", 65534)))
         else:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == value:
-                    while len(open_tags) > i:
-                        close(value)
-                    break
-                if open_tags[i][0] in SCOPE and value not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
-                    break
+            found = last([value])
+            if found >= 0 and (value in STRUCTURE or found >= last(SCOPE)):
+                for _ in range(len(open_tags) - found):
+                    close()
     while open_tags:
-        close(open_tags[-1][0])
+        close()
     end_line()
     return "\n".join(page.lines)
 

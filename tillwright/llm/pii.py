@@ -31,7 +31,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"\S+")
 TELLING = re.compile(r"[0-9@]")
 EDGES = ".,;:!?\"'#*$%&|<>[]{}="
-ROUNDS = 8
+SETTLED = 1e-3  # change of a message below which it counts as settled
 
 
 def luhn(digits: str) -> bool:
@@ -47,7 +47,7 @@ def patterns(text: str) -> list[tuple[str, int, int]]:
         found += [("email", *m.span()) for m in EMAIL.finditer(text) if m[1]]
     if TELLING.search(text):
         found += [("ip", *m.span()) for m in IP.finditer(text)
-                  if m[1] and all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+                  if m[1] and all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
         for m in CARD.finditer(text):
             if 16 <= m.end() - m.start() <= 37 and 16 <= len(digits := re.sub("[ -]", "", m[0])) <= 19 and luhn(digits):
                 found.append(("card", *m.span()))
@@ -123,7 +123,11 @@ class SkipChain:
     pair: np.ndarray
 
     def marginals(self, graph: Graph, clamp: bool = True) -> np.ndarray:
-        """Label probabilities of every token by loopy belief propagation; pattern matches stay fixed."""
+        """Label probabilities of every token by loopy belief propagation; pattern matches stay fixed.
+
+        Each text's messages go on until all of them have settled, whatever the other texts do.  Steps
+        shrink after fifty rounds, so messages that swing to and fro settle too.
+        """
         own = graph.features @ self.unary
         if clamp:
             fixed = graph.known > 0
@@ -134,13 +138,18 @@ class SkipChain:
         source, target = np.concatenate([first, second]), np.concatenate([second, first])
         back = np.r_[np.arange(len(first)) + len(first), np.arange(len(first))]
         messages = np.zeros((len(source), own.shape[1]))
-        for _ in range(ROUNDS if len(source) else 0):
+        text = np.array([number for number, _, _ in graph.spans], int)[source]
+        moving, done = np.ones(len(source), bool), 0
+        while moving.any():
             belief = own.copy()
             np.add.at(belief, target, messages)
             out = belief[source] - messages[back]
             out = np.exp(out - out.max(1, keepdims=True))
             new = np.log(np.einsum("ea,eab->eb", out, potential) + 1e-30)
-            messages = 0.5 * messages + 0.5 * (new - new.max(1, keepdims=True))
+            step = 0.5 * 0.97 ** max(0, done - 50) * (new - new.max(1, keepdims=True) - messages)
+            messages[moving] += step[moving]
+            moving &= np.bincount(text, np.abs(step).max(1) > SETTLED)[text] > 0
+            done += 1
         np.add.at(own, target, messages)
         own = np.exp(own - own.max(1, keepdims=True))
         return own / own.sum(1, keepdims=True)
