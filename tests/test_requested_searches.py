@@ -10,22 +10,11 @@ import pytest
 from tests.helpers import money
 from tests.test_added_jobs import BALANCE_DATE, ledger_row
 from tillwright.operators import positions, reports, search
-from tillwright.operators.subset_sum import triples_count, ways_to_reach
+from tillwright.operators.subset_sum import triples_count
 from tillwright.schemas import BALANCES, CHECKPOINTS, LEDGER, SEARCH_OVERRIDES
 from tillwright.sources.exports import newest_file, read_transactions
 
 
-def test_ways_to_reach_equals_enumeration():
-    rng = random.Random(5)
-    for _ in range(200):
-        rows = [(rng.choice([-7, -3, 0, 2, 5, 9, 11]), rng.randint(1, 2)) for _ in range(rng.randint(1, 5))]
-        flat = [c for c, n in rows for _ in range(n)]
-        target, most = rng.choice([x for x in range(-20, 40) if x]), rng.choice([None, 1, 2, 4, 6])
-        sizes = range(1, min(most or len(flat), len(flat)) + 1)
-        found = sum(sum(s) == target for size in sizes for s in itertools.combinations(flat, size))
-        assert ways_to_reach(rows, target, most) == min(found, 2)
-
-
 def test_requested_searches_decide_what_the_budget_left_open(spark):
     """Each account has 45 open rows of 2.00 or more, so nothing is within budget except the exact stage."""
     early = dt.date(2024, 2, 1)
@@ -50,6 +39,9 @@ def test_requested_searches_decide_what_the_budget_left_open(spark):
     account("rejected", evens, 170, ("full", 2))
     account("one recent", [2 ** i / 100 for i in range(1, 25)], 0.14, ("recent", None), day=BALANCE_DATE)
     account("several recent", evens, 100, ("recent", 2), day=BALANCE_DATE)
+    # Sixty recent rows with one match, of seven rows: too many rows and too large a match to list them all.
+    seven = [0.01 * 2 ** i for i in range(7)] + [1.28 * i for i in range(2, 55)]
+    account("seven recent", seven, 1.27, ("recent", None), day=BALANCE_DATE)
     account("within budget", [1, 2, 4], 7, ("full", 1))
     frames = [spark.createDataFrame(*x) for x in
               ((ledger, LEDGER), (checkpoints, CHECKPOINTS), (balances, BALANCES), (overrides, SEARCH_OVERRIDES))]
@@ -62,7 +54,7 @@ def test_requested_searches_decide_what_the_budget_left_open(spark):
         "out of reach": ("unresolved", None), "limited wins": ("needs_review", "limited"),
         "too few rows": ("unresolved", None), "four rows": ("needs_review", "forced"),
         "rejected": ("unresolved", None), "one recent": ("pending", "recent"),
-        "several recent": ("needs_review", "recent"), "within budget": ("needs_review", "full"),
+        "several recent": ("needs_review", "recent"), "seven recent": ("pending", "recent"), "within budget": ("needs_review", "full"),
     }
     listed = {}
     for r in matches.collect():
@@ -71,6 +63,8 @@ def test_requested_searches_decide_what_the_budget_left_open(spark):
     assert {tuple(sorted(amounts[i] for i in m)) for m in listed["limited wins"]} == {
         (money(a), money(170 - a)) for a in (80, 82, 84)}
     assert [sum(amounts[i] for i in m) for m in listed["one recent"]] == [money(0.14)]
+    assert [(len(m), sum(amounts[i] for i in m)) for m in listed["seven recent"]] == [(7, money(1.27))]
+    assert {sum(amounts[i] for i in m) for m in listed["any size"]} == {money(1500)}
     assert len(listed["four rows"]) == sum(sum(c) == 340 for c in itertools.combinations(evens, 4))
 
 

@@ -100,8 +100,8 @@ def test_one_file_per_account_in_id_order(spark, scratch):
     for c in reports.DETAIL_COLUMNS:
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(1))
-    reports.write_details(rows, f"{scratch}/details")
-    files = glob.glob(f"{scratch}/details/account_key=*/*.csv")
+    reports.export_details(rows, rows.select("account").distinct(), f"{scratch}/details")
+    files = glob.glob(f"{scratch}/details/file=*/*.txt")
     assert len(files) == 40
     for file in files:
         with open(file) as f:

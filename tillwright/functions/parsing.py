@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from tillwright.schemas import MONEY_SQL
 
 # Accepted export date texts: ISO or US month/day/year, optionally followed by
-# a space and a time of day, which is dropped.
+# a space and a time of day, which is dropped.  Patterns end in \z, as $ also
+# matches before a last line feed.
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 US_DATE = r"\d{1,2}/\d{1,2}/\d{4}"
 TIME_OF_DAY = r"( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?"
-DATE_TEXT = rf"^({ISO_DATE}|{US_DATE}){TIME_OF_DAY}$"
+DATE_TEXT = rf"^({ISO_DATE}|{US_DATE}){TIME_OF_DAY}\z"
 
 # A signed decimal amount: optional minus, digits, optional point with digits.
-AMOUNT_TEXT = r"^-?\d+(\.\d+)?$"
+AMOUNT_TEXT = r"^-?\d+(\.\d+)?\z"
 
 # A typed money value once '$', ',' and outer white space are removed:
 # optional minus, digits and an optional point with one or two digits.
-TYPED_MONEY = r"^-?\d+(\.\d{1,2})?$"
+TYPED_MONEY = r"^-?\d+(\.\d{1,2})?\z"
 
 
 def export_date(text: Column) -> Column:

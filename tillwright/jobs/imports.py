@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.lineage import cut
 from tillwright.jobs._common import CUTOFF, tables
 from tillwright.operators import balances as bal
-from tillwright.operators import ingest, positions, settle
+from tillwright.operators import ingest, positions, replacing, settle
 from tillwright.plans.importing import import_snapshot as import_plan
 from tillwright.schemas import LEDGER_COLUMNS
 from tillwright.session import new_work_path
@@ -147,3 +147,24 @@ def post_import_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     result = import_plan(t.export_rows, t.ledger_rows, t.rollup_rules, cutoff=CUTOFF)
     rolled = bal.rollup_balances(t.balance_rows, t.rollup_rules)
     return positions.account_discrepancies(result.ledger, t.checkpoint_rows, rolled)
+
+
+def renamed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose stored transactions the latest export lists under another name."""
+    return ingest.renamed_accounts(tables(spark, data_dir).ledger_rows, cut(_latest(spark, data_dir)))
+
+
+def import_replacing_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the latest export; a vanished pending charge becomes the charge it posted as.
+
+    The ledger is written as a new version, and the replaced rows beside it for review.
+    """
+    t = tables(spark, data_dir)
+    transactions = _latest_by_parent(t)
+    replaced = cut(replacing.replaced_charges(t.ledger_rows, transactions))
+    work = new_work_path(spark, "import_replacing_pending")
+    replaced.write.parquet(f"{work}/replaced")
+    store = StateStore(spark, f"{work}/state")
+    store.save(replacing.import_replacing(t.ledger_rows, transactions, replaced), t.checkpoint_rows,
+               note="import latest export, replacing pending charges")
+    return store.load()[0]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.functions.lineage import cut
 from tillwright.jobs._common import CUTOFF, tables
 from tillwright.operators import balances as bal
-from tillwright.operators import ingest, positions
+from tillwright.operators import ingest, positions, settle
 from tillwright.schemas import LEDGER_COLUMNS
 from tillwright.session import new_work_path
 from tillwright.sources.state import StateStore
@@ -170,3 +171,25 @@ def still_unseeded(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's checkpoint in every saved state, and how far each run moved it."""
     return bal.checkpoint_history(spark.read.parquet(table_path(data_dir, "saved_checkpoints")))
+
+
+def derived_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening balances worked out from the nearest reported balance and the ledger."""
+    t = tables(spark, data_dir)
+    return bal.derived_openings(t.ledger_rows, t.checkpoint_rows, bal.rollup_balances(t.balance_rows, t.rollup_rules))
+
+
+def unexplained_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches between reported balances in which balance and ledger moved by different amounts."""
+    t = tables(spark, data_dir)
+    return bal.unexplained_movements(t.ledger_rows, t.checkpoint_rows, bal.rollup_balances(t.balance_rows, t.rollup_rules))
+
+
+def roll_back_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return accounts that don't add up to their newest sound checkpoint, and write that as a new state."""
+    t = tables(spark, data_dir)
+    pos = positions.account_discrepancies(t.ledger_rows, t.checkpoint_rows, t.balance_rows)
+    chosen = cut(settle.sound_checkpoints(t.ledger_rows, pos, t.saved_checkpoints))
+    StateStore(spark, new_work_path(spark, "roll_back_accounts")).save(
+        *settle.roll_back(t.ledger_rows, t.checkpoint_rows, chosen), note="roll back accounts")
+    return chosen

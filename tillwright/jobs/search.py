@@ -71,6 +71,12 @@ def widening_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.widening_search(t.ledger_rows, pos)
 
 
+def smallest_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest set of open rows that explains each account's discrepancy, and whether it is the only one."""
+    t, pos = _positions(spark, data_dir)
+    return search.smallest_explanations(t.ledger_rows, pos)
+
+
 def next_search_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next subset-size limits for over-budget accounts, with their combination counts."""
     _, pos = _positions(spark, data_dir)
@@ -124,10 +130,10 @@ def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unresolved_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open rows of unbalanced accounts with running balances; written as one CSV folder per account."""
+    """Open rows of unbalanced accounts with running balances; written as one CSV file per account."""
     t, pos = _positions(spark, data_dir)
     details = cut(reports.unresolved_details(t.ledger_rows, pos))
-    reports.write_details(details, new_work_path(spark, "unresolved_details"))
+    reports.export_details(details, details.select("account").distinct(), new_work_path(spark, "unresolved_details"))
     return details
 
 

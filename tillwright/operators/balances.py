@@ -204,3 +204,52 @@ def first_days_without_opening(ledger: DataFrame, checkpoints: DataFrame) -> Dat
         .select("account", F.col("earliest_date").alias("transaction_date"))
     return ledger.join(first, ["account", "transaction_date"], "left_semi") \
         .select("id", "account", "transaction_date", "merchant", "amount")
+
+
+def derived_openings(ledger: DataFrame, checkpoints: DataFrame, balances: DataFrame) -> DataFrame:
+    """Openings that nobody reported, worked out from the nearest reported balance and the ledger.
+
+    For accounts with neither a checkpoint nor a balance on the day before their first transaction.  The last
+    balance before that day is taken as it is.  Failing that, the first one after it is, less all
+    amounts up to its date.  Accounts without any balance have no row.
+    """
+    want = unseeded_accounts(ledger, checkpoints).select("account", F.date_sub("earliest_date", 1).alias("opening_date"))
+    day, gap = F.struct("balance_date", "balance"), F.date_diff("balance_date", "opening_date")
+    nearest = balance_on(balances).join(want, "account").groupBy("account", "opening_date").agg(
+        F.count_if(gap == 0).alias("reported"), F.max(F.when(gap < 0, day)).alias("before"), F.min(F.when(gap > 0, day)).alias("after")) \
+        .where("reported = 0").select("account", "opening_date", F.coalesce("before", "after").alias("day")) \
+        .select("account", "opening_date", "day.*")
+    moved = ledger.join(nearest.select("account", "balance_date"), "account").where("transaction_date <= balance_date") \
+        .groupBy("account").agg(F.sum("amount").alias("moved"))
+    opening = F.col("balance") - F.coalesce("moved", F.lit(0))
+    return nearest.join(moved, "account", "left").select("account", "opening_date", "balance_date", "balance",
+                                                         opening.cast(MONEY).alias("opening_balance"))
+
+
+def unexplained_movements(ledger: DataFrame, checkpoints: DataFrame, balances: DataFrame) -> DataFrame:
+    """Stretches between an account's known balances in which the ledger moved by another amount.
+
+    Known days are the checkpoint and every later day with a balance.  ``suspects`` counts the stretch's
+    transactions that alone make up the difference.  Each day of a stretch is a row of a small calendar, so
+    transactions meet their stretch in an equal join, and equal amounts are counted before it.
+    """
+    start = checkpoints.select("account", F.col("last_reconciled_date").alias("start"))
+    later = balance_on(balances).join(start, "account").where("balance_date > start").drop("start")
+    first = checkpoints.join(ledger.select("account").distinct(), "account", "left_semi") \
+        .select("account", F.col("last_reconciled_date").alias("balance_date"), F.col("last_reconciled_balance").alias("balance"))
+    known = later.join(first.select("account"), "account", "left_semi").select(*first.columns).unionByName(first)
+    order = Window.partitionBy("account").orderBy("balance_date")  # an account has one row per day at most
+    stretches = known.select("account", F.lag("balance_date").over(order).alias("from_date"), F.col("balance_date").alias("to_date"),
+                             (F.col("balance") - F.lag("balance").over(order)).alias("balance_change")).where("from_date IS NOT NULL")
+    calendar = stretches.select("account", "to_date", F.explode(F.sequence(F.date_add("from_date", 1), "to_date"))
+                                .alias("transaction_date"))
+    amounts = ledger.groupBy("account", "transaction_date", "amount").agg(F.count(F.lit(1)).alias("rows")) \
+        .join(calendar, ["account", "transaction_date"]).groupBy("account", "to_date", "amount").agg(F.sum("rows").alias("rows"))
+    moved = amounts.groupBy("account", "to_date").agg(F.sum(F.col("amount") * F.col("rows")).alias("moved"))
+    ledger_change = F.coalesce("moved", F.lit(0)).cast(MONEY)
+    off = stretches.join(moved, ["account", "to_date"], "left").withColumn("ledger_change", ledger_change) \
+        .withColumn("unexplained", (F.col("balance_change") - F.col("ledger_change")).cast(MONEY)).where("unexplained != 0")
+    alone = amounts.select("account", "to_date", (-F.col("amount")).cast(MONEY).alias("unexplained"), F.col("rows").alias("suspects"))
+    return off.join(alone, ["account", "to_date", "unexplained"], "left").select(
+        "account", "from_date", "to_date", F.col("balance_change").cast(MONEY).alias("balance_change"), "ledger_change",
+        "unexplained", F.coalesce("suspects", F.lit(0)).cast("long").alias("suspects"))

@@ -314,3 +314,22 @@ def snapshot_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
     filled = joined.select(*key, F.coalesce("old_count", F.lit(0)).alias("old_count"),
                            F.coalesce("new_count", F.lit(0)).alias("new_count"))
     return filled.where(F.col("old_count") != F.col("new_count"))
+
+
+def renamed_accounts(ledger: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Accounts whose vanished stored rows the export lists, otherwise equal, under another account's name.
+
+    Rows without a statement never count.  ``still_listed`` is false where the stored name is gone from the
+    export, which points to a rename.  Equal rows are counted before the join.
+    """
+    rest = ["transaction_date", "original_statement", "amount"]
+    gone = keyed_ledger(stale_transactions(ledger, transactions)).where("original_statement != ''") \
+        .groupBy(*rest, F.col("account").alias("stored_account")).agg(F.count(F.lit(1)).alias("rows"))
+    new = new_transactions(transactions, ledger).select(*rest, F.col("account").alias("export_account")).distinct()
+    moved = gone.join(new, rest).where("stored_account != export_account").groupBy("stored_account", "export_account").agg(
+        F.sum("rows").alias("moved_count"), F.sum(F.col("amount") * F.col("rows")).cast(MONEY).alias("moved_total"))
+    stored = ledger.groupBy(F.col("account").alias("stored_account")).agg(F.count(F.lit(1)).alias("stored_count"))
+    listed = transactions.select(F.col("account").alias("stored_account"), F.lit(True).alias("listed")).distinct()
+    return moved.join(stored, "stored_account").join(listed, "stored_account", "left").select(
+        "stored_account", "export_account", "moved_count", "moved_total", "stored_count",
+        F.coalesce("listed", F.lit(False)).alias("still_listed"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.combinatorics import binomial_sum_expr, subsets_expr
 from tillwright.functions.lineage import cut
 from tillwright.operators import subset_sum as ss
+from tillwright.operators import sum_tables
 from tillwright.operators.positions import CANDIDATE_COLUMNS, open_items, searched_accounts
 
 STAGE_ORDER = ["recent", "exact", "boundary", "full"]
@@ -263,6 +264,31 @@ def widening_search(ledger: DataFrame, positions: DataFrame, min_rows: int = BUD
     return out.select("account", band.cast("int").alias("band"), count.cast("long").alias("match_count"))
 
 
+def smallest_explanations(ledger: DataFrame, positions: DataFrame, first_limit: int = 4) -> DataFrame:
+    """The smallest set of open rows that explains each discrepancy, for accounts of any size.
+
+    Returns (account, size, match_count, ids, only_match): how many matches have that size (null above
+    the 64-bit range), the first of them by ids, and whether no other set of any size matches.  A search
+    of any size tells accounts with no, one or several matches apart.  Those with several are searched
+    up to a limit of rows that doubles until each has its smallest match.
+    """
+    targets = cut(_searched(positions).select("account", ss.to_cents(F.col("target")).alias("target")))
+    cands = cut(full_candidates(ledger, positions).select("account", "id", ss.to_cents(F.col("amount")).alias("cents")))
+    matched = sum_tables.find_matches(cands, targets.withColumn("most", F.lit(None).cast("long")), ["account"])
+    found = matched.where("match_count = 1")
+    left, limit = cut(targets.join(matched.where("match_count > 1").select("account"), "account", "left_semi")), first_limit
+    while not left.isEmpty():
+        best = sum_tables.find_matches(cands.join(left.select("account"), "account", "left_semi"),
+                                       left.withColumn("most", F.lit(limit).cast("long")), ["account"], smallest=True)
+        found = found.unionByName(best)
+        left, limit = cut(left.join(best, "account", "left_anti")), 2 * limit
+    only = matched.select("account", (F.col("match_count") == 1).alias("only_match"))
+    missing = F.col("only_match").isNull()
+    return targets.select("account").join(only, "account", "left").join(found, "account", "left").select(
+        "account", F.size("ids").alias("size"), F.when(missing, 0).otherwise(F.col("match_count")).alias("match_count"),
+        "ids", F.coalesce("only_match", F.lit(False)).alias("only_match"))
+
+
 def next_search_limits(positions: DataFrame, last_limit: int = 1, min_rows: int = BUDGET_ROWS) -> DataFrame:
     """Four next subset-size limits for over-budget accounts, each with its combination count from last_limit."""
     big = searched_accounts(positions).where(F.col("open_count") > min_rows) \
@@ -338,8 +364,9 @@ def requested_searches(ledger: DataFrame, positions: DataFrame, overrides: DataF
     A request for ``recent`` or ``boundary`` searches that stage; ``full`` (or ``forced``) and then
     ``limited`` stand in for a full search over budget.  Requests for stages within budget change
     nothing.  Returns the outcomes and the matches of every winning stage: (account, stage, combo_no,
-    size, ids).  Outcomes are exact for any request; of a request that ``override_refusals``
-    names, only matches of up to three rows are listed.  A requested stage's match count of 2 means several.
+    size, ids).  Outcomes are exact for any request, and every winning stage has a match listed.  Of a request
+    that ``override_refusals`` names, that is one match, and all others of up to three rows.  A requested
+    stage's match count of 2 means several.
     """
     keys = ["account", "stage"]
     counts = cut(stage_match_counts(ledger, positions, max_rows, recent_days, boundary_days))
@@ -354,10 +381,9 @@ def requested_searches(ledger: DataFrame, positions: DataFrame, overrides: DataF
     cands = cut(staged_candidates(ledger, positions, recent_days, boundary_days).withColumnRenamed("stage", "covers")
                 .join(run.select(*keys, "covers"), ["account", "covers"]).select(*keys, "id", "cents"))
     targets = cut(run.join(_searched(positions).select("account", "target"), "account")
-                  .select(*keys, "n", "max_size", ss.to_cents(F.col("target")).alias("target"),
-                          F.when(F.col("stage") == "recent", 2).otherwise(1).alias("enough")))
-    found = ss.count_up_to_two(cands, targets, keys)
-    answered = requests.select(*keys, F.lit(True).alias("searched")).join(found, keys, "left") \
+                  .select(*keys, "n", "max_size", ss.to_cents(F.col("target")).alias("target")))
+    found = sum_tables.find_matches(cands, targets.select(*keys, "target", F.col("max_size").alias("most")), keys)
+    answered = requests.select(*keys, F.lit(True).alias("searched")).join(found.drop("ids"), keys, "left") \
         .withColumn("match_count", F.coalesce("match_count", F.lit(0)))
     replaced = requests.select("account", F.col("covers").alias("stage")).distinct()
     merged = counts.join(replaced, keys, "left_anti").select(*answered.columns).unionByName(answered)
@@ -365,7 +391,9 @@ def requested_searches(ledger: DataFrame, positions: DataFrame, overrides: DataF
 
     listable = F.when(_feasible(mitm_max), F.col("max_size")).otherwise(3)
     won = targets.withColumn("max_size", listable).join(outcomes, keys, "left_semi")
-    asked = rank_matches(_list_requests(cands, won, won.select(*keys, "n", "max_size"), keys, mitm_max))
+    named = found.join(won.select(*keys), keys, "left_semi").select(*keys, F.size("ids").alias("size"), "ids")
+    asked = _list_requests(cands, won, won.select(*keys, "n", "max_size"), keys, mitm_max)
+    asked = rank_matches(asked.select(*named.columns).unionByName(named).distinct(), keys)
     matches = winning_matches(ledger, positions, outcomes.join(requests, keys, "left_anti"), max_rows)
     return outcomes, matches.unionByName(asked.select(*matches.columns))
 

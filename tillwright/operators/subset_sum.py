@@ -313,80 +313,3 @@ def bounded_list(cands: DataFrame, targets: DataFrame, keys: Sequence[str], size
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*keys, F.col("size").cast("int").alias("size"), "ids")
-
-
-# --------------------------------------------------------------------------
-# none, one or several matches, for groups and sizes beyond listing
-# --------------------------------------------------------------------------
-
-def ways_to_reach(rows: Sequence[tuple[int, int]], target: int, most: Optional[int]) -> int:
-    """How many sets of at most ``most`` rows add up to ``target`` (not zero): 0, 1, or 2 for several.
-
-    ``rows`` holds (cents, number of rows with that amount); ``most`` is null for sets of any size.
-    The sums reached so far are the set bits of an integer, so adding a row is one shift, and the
-    memory grows with the range of sums, not with the number of sets.
-    """
-    rows = sorted(rows, key=lambda r: abs(r[0]))
-    low = sum(cents * copies for cents, copies in rows if cents < 0)
-    goal = target - low
-    if goal < 0:
-        return 0
-    if most is None or most >= sum(copies for _, copies in rows):
-        # Leaving out a negative row adds its size to the lowest sum, so every shift goes up.
-        room = (1 << (goal + 1)) - 1
-        once, again = 1, 0
-        for cents, copies in rows:
-            for _ in range(copies):
-                moved = (once << abs(cents)) & room
-                again |= (again << abs(cents)) & room | once & moved
-                once |= moved
-                if again.bit_length() > goal:
-                    return 2
-        return int(once.bit_length() > goal)
-    once, again = [1 << -low] + [0] * most, [0] * (most + 1)
-    for cents, copies in rows:
-        for _ in range(copies):
-            for size in range(most, 0, -1):
-                moved, twice = ((x << cents if cents >= 0 else x >> -cents) for x in (once[size - 1], again[size - 1]))
-                again[size] |= twice | once[size] & moved
-                once[size] |= moved
-    return min(2, sum((x >> goal) & 1 for x in once[1:] + again[1:]))
-
-
-def count_up_to_two(cands: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys, match_count) of groups with a match; a count of 2 stands for several.
-
-    ``targets`` has the target, ``max_size`` (null: sets of any size) and ``enough``, the count
-    after which a group needs no further search.  Sizes up to three are counted by joins.  Only
-    groups that these leave open, and whose limit allows more, have their sums worked out as a whole.
-    """
-    keys = list(keys)
-
-    def allowing(size: int, found: Optional[DataFrame] = None) -> DataFrame:
-        rest = targets.where(F.col("max_size").isNull() | (F.col("max_size") >= size))
-        if found is None:
-            return rest
-        return rest.join(found, keys, "left").where(F.coalesce("match_count", F.lit(0)) < F.col("enough")) \
-            .drop("match_count")
-
-    def total(*parts: DataFrame) -> DataFrame:
-        out = parts[0].select(*keys, "match_count")
-        for p in parts[1:]:
-            out = out.unionByName(p.select(*keys, "match_count"))
-        return cut(out.groupBy(*keys).agg(F.least(F.sum("match_count"), F.lit(2)).cast("long").alias("match_count")))
-
-    few = total(singles_count(cands, allowing(1), keys), pairs_count(cands, allowing(2), keys))
-    few = total(few, triples_count(cands, allowing(3, few), keys))
-    amounts = cands.join(allowing(4, few).select(*keys, "target", "max_size"), keys) \
-        .groupBy(*keys, "target", "max_size", "cents").agg(F.count(F.lit(1)).alias("copies"))
-    schema = T.StructType([*[amounts.schema[k] for k in keys], T.StructField("match_count", T.LongType())])
-
-    def ways(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        limit = pdf["max_size"].iloc[0]
-        rows = list(zip(pdf["cents"].tolist(), pdf["copies"].tolist()))
-        found = ways_to_reach(rows, int(pdf["target"].iloc[0]), None if pd.isna(limit) else int(limit))
-        return pd.DataFrame([[*group, found]], columns=[*keys, "match_count"])
-
-    many = amounts.groupBy(*keys).applyInPandas(ways, schema)
-    return few.unionByName(many).groupBy(*keys).agg(F.max("match_count").alias("match_count")) \
-        .where("match_count > 0")

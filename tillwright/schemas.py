@@ -72,7 +72,14 @@ SEARCH_OVERRIDES = T.StructType([
     T.StructField("max_size", T.IntegerType()),
 ])
 
+SAVED_CHECKPOINTS = T.StructType([
+    T.StructField("state_name", T.StringType()),
+    T.StructField("saved_at", T.TimestampType()),
+    *CHECKPOINTS.fields,
+])
+
 TABLES = {
+    "saved_checkpoints": SAVED_CHECKPOINTS,
     "export_rows": EXPORT_ROWS,
     "ledger_rows": LEDGER,
     "balance_rows": BALANCES,
