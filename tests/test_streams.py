@@ -4,9 +4,10 @@ import datetime as dt
 import os
 
 from tests.helpers import money, multiset
+from tests.test_added_jobs import ledger_row
 from tillwright.operators import balances as bal
 from tillwright.operators import ingest, positions
-from tillwright.schemas import BALANCES
+from tillwright.schemas import BALANCES, CHECKPOINTS, EXPORT_ROWS, LEDGER
 from tillwright.sources.tables import read_table
 from tillwright.streaming import pipelines
 
@@ -65,3 +66,44 @@ def test_import_stream_is_idempotent(spark, small_dir, scratch):
     assert first.select("id").distinct().count() == n
     second = pipelines.run_import_exports(spark, source, root, progress, rules=rules, cutoff=dt.date(2023, 1, 1))
     assert second.count() == n
+
+
+def test_live_discrepancies_whatever_arrives_first(spark, scratch):
+    """Made-up files: a charge listed twice in the earliest file and once later, landing in three orders."""
+    ledger = spark.createDataFrame([ledger_row(1, dt.date(2024, 3, 1), 5, "A")], LEDGER)
+    checkpoints = spark.createDataFrame([("A", money(100), dt.date(2024, 2, 1))], CHECKPOINTS)
+
+    def lines(name, hour, *rows):
+        return [(name, dt.datetime(2024, 3, 9, hour), i, "2024-03-02", "m", "c", a, "s", amount) for i, (a, amount) in enumerate(rows)]
+
+    files = [("exports", lines("e1", 1, ("A", "7"), ("A", "7"), ("A", "x")), EXPORT_ROWS),
+             ("exports", lines("e2", 2, ("A", "7"), ("A", "1.5"), ("B", "3")), EXPORT_ROWS),
+             ("balances", [(dt.date(2024, 3, 2), "A", money(120))], BALANCES),
+             ("balances", [(dt.date(2024, 3, 1), "A", money(1)), (dt.date(2024, 3, 3), "B", money(1))], BALANCES)]
+    for attempt, order in enumerate([(0, 1, 2, 3), (3, 1, 2, 0), (1, 2, 0, 3)]):
+        root = os.path.join(scratch, str(attempt))
+        for number, at in enumerate(order):
+            folder, rows, schema = files[at]
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/{folder}/f{number}")
+            if number and {files[i][0] for i in order[:number + 1]} == {"exports", "balances"}:  # stop and start again
+                got = pipelines.run_live_discrepancies(spark, f"{root}/exports/*", f"{root}/balances/*", ledger, checkpoints,
+                                                       f"{root}/out", f"{root}/progress", max_files_per_trigger=1)
+        assert sorted((r.account, r.open_count, r.open_total, r.discrepancy) for r in got.collect()) == [
+            ("A", 4, money(20.5), money(-0.5)), ("B", 1, money(3), None)]
+
+
+def test_changes_are_merged_at_intervals(spark, scratch):
+    schema = pipelines.LATEST_BALANCE_SCHEMA
+    handle = pipelines.upsert_batches(f"{scratch}/log", ["account"], schema, merge_every=3)
+    for batch in range(8):
+        rows = [(f"a{batch % 3}", dt.date(2024, 3, 1 + batch), money(batch)), (None, dt.date(2024, 3, 1), money(batch))]
+        handle(spark.createDataFrame(rows, schema), batch)
+        handle(spark.createDataFrame(rows, schema), batch)  # as after a restart
+    got = {r.account: r.online_balance for r in pipelines.read_latest(spark, f"{scratch}/log", schema, ["account"]).collect()}
+    assert got == {"a0": money(6), "a1": money(7), "a2": money(5), None: money(7)}
+    assert {n for n in os.listdir(f"{scratch}/log") if n.startswith("merged")} == {"merged000000003", "merged000000006"}
+
+
+def test_a_quarantine_without_files_is_empty(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    assert pipelines.run_export_quarantine(spark, f"{scratch}/landing", f"{scratch}/q", f"{scratch}/p").isEmpty()

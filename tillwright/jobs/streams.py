@@ -37,6 +37,14 @@ def stream_discrepancy_watch(spark: SparkSession, data_dir: str) -> DataFrame:
                                            t.checkpoint_rows, out, progress)
 
 
+def live_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account discrepancies while transaction exports and balance reports both stream in."""
+    t = tables(spark, data_dir)
+    out, progress = _work(spark, "live_discrepancies")
+    return pipelines.run_live_discrepancies(spark, _source(data_dir, "export_rows"), _source(data_dir, "balance_rows"),
+                                            t.ledger_rows, t.checkpoint_rows, out, progress, cutoff=CUTOFF)
+
+
 def stream_export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid export rows of every landed file, with their reasons."""
     out, progress = _work(spark, "stream_export_quarantine")

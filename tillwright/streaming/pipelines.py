@@ -2,10 +2,11 @@
 
 Streams read landed Parquet files (a folder, a file or a glob) and keep their
 progress in a checkpoint folder, so a restarted stream neither loses nor
-repeats rows.  Keyed results are kept as numbered table versions under an
-output folder: each micro-batch writes ``v<batch_id>`` as the previous version
-upserted with the batch's changed keys.  A replayed batch rewrites its own
-version, so writes are idempotent.  ``read_latest`` returns the newest version.
+repeats rows.  Keyed results are kept as a log under an output folder: each
+micro-batch writes only the rows of the keys that it changed, as ``v<number>``.
+Now and then they are merged to one table.  A replayed batch finds its own
+version complete and leaves it, so writes are idempotent.  ``read_latest`` returns each
+key's newest row.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwright.functions.lineage import cut
 from tillwright.operators import ingest, positions
-from tillwright.schemas import BALANCES, EXPORT_ROWS, LEDGER_COLUMNS
-from tillwright.sources.state import StateStore, complete_attempt, list_children, materialize
+from tillwright.schemas import BALANCES, EXPORT_ROWS, LEDGER_COLUMNS, MONEY
+from tillwright.sources.state import StateStore, complete_attempt, list_children, materialize, path_exists
 
 VERSION_PREFIX = "v"
+MERGED_PREFIX = "merged"
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType,
@@ -41,27 +42,27 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
     return reader.load(f"{folder}/{name_glob[:-1]}[{name_glob[-1]}]" if name_glob else folder)
 
 
-def _versions(spark: SparkSession, out: str) -> list[int]:
+def _versions(spark: SparkSession, out: str, prefix: str = VERSION_PREFIX) -> list[int]:
     names = list_children(spark, out)
-    found = [int(n[len(VERSION_PREFIX):]) for n in names
-             if n.startswith(VERSION_PREFIX) and n[len(VERSION_PREFIX):].isdigit()]
-    return sorted(v for v in found if complete_attempt(spark, _version_path(out, v)))
+    found = [int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]
+    return sorted(v for v in found if complete_attempt(spark, _version_path(out, v, prefix)))
 
 
-def _version_path(out: str, version: int) -> str:
-    return f"{out}/{VERSION_PREFIX}{version:09d}"
+def _version_path(out: str, version: int, prefix: str = VERSION_PREFIX) -> str:
+    return f"{out}/{prefix}{version:09d}"
 
 
-def _read_version(spark: SparkSession, out: str, version: int, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(complete_attempt(spark, _version_path(out, version)))
-
-
-def read_latest(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """The newest complete version of a keyed result table (empty when none)."""
-    versions = _versions(spark, out)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return _read_version(spark, out, versions[-1], schema)
+def read_latest(spark: SparkSession, out: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """Each key's newest row in a keyed result table (empty when nothing was written)."""
+    merged = _versions(spark, out, MERGED_PREFIX)[-1:]
+    parts = [(v, MERGED_PREFIX) for v in merged]
+    parts += [(v, VERSION_PREFIX) for v in _versions(spark, out) if not merged or v > merged[0]]
+    rows = spark.createDataFrame([], schema).withColumn("_version", F.lit(0))
+    for version, prefix in parts:
+        path = complete_attempt(spark, _version_path(out, version, prefix))
+        rows = rows.unionByName(spark.read.schema(schema).parquet(path).withColumn("_version", F.lit(version)))
+    newest = F.max_by(F.struct(*schema.fieldNames()), "_version").alias("_row")
+    return rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(newest).select("_row.*")
 
 
 def write_version(df: DataFrame, out: str, version: int) -> None:
@@ -70,26 +71,27 @@ def write_version(df: DataFrame, out: str, version: int) -> None:
 
 
 def upsert_batches(out: str, keys: Sequence[str], schema: T.StructType,
-                   transform: Optional[Callable[[DataFrame], DataFrame]] = None):
-    """A ``foreachBatch`` function that upserts each batch's rows into a versioned table by ``keys``."""
+                   transform: Optional[Callable[[DataFrame], DataFrame]] = None, merge_every: int = 20):
+    """A ``foreachBatch`` function that upserts each batch's rows into a keyed result table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         changed = transform(batch) if transform else batch
-        changed = cut(changed.select(*schema.fieldNames()))  # read twice below
-        earlier = [v for v in _versions(spark, out) if v < batch_id + 1]
-        if earlier:
-            previous = _read_version(spark, out, earlier[-1], schema)
-            merged = previous.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed)
-        else:
-            merged = changed
-        write_version(merged, out, batch_id + 1)
+        write_version(changed.select(*schema.fieldNames()), out, batch_id + 1)
+        if (batch_id + 1) % merge_every == 0:
+            materialize(read_latest(batch.sparkSession, out, schema, keys), _version_path(out, batch_id + 1, MERGED_PREFIX))
 
     return handle
 
 
+def _start(writer, checkpoint: str):
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    _finish(_start(writer, checkpoint))
+
+
+def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -118,7 +120,7 @@ def run_latest_balances(spark: SparkSession, source: str, out: str, checkpoint:
     writer = stream.writeStream.outputMode("update") \
         .foreachBatch(upsert_batches(out, ["account"], LATEST_BALANCE_SCHEMA))
     _run(writer, checkpoint)
-    return read_latest(spark, out, LATEST_BALANCE_SCHEMA)
+    return read_latest(spark, out, LATEST_BALANCE_SCHEMA, ["account"])
 
 
 # --- discrepancies as balances arrive ----------------------------------------------
@@ -150,7 +152,49 @@ def run_discrepancy_watch(spark: SparkSession, source: str, ledger: DataFrame, c
     writer = stream.writeStream.outputMode("update") \
         .foreachBatch(upsert_batches(out, ["account"], schema, recompute))
     _run(writer, checkpoint)
-    return read_latest(spark, out, schema)
+    return read_latest(spark, out, schema, ["account"])
+
+
+# --- discrepancies as transactions and balances arrive -------------------------------
+
+FILE_KEY = ["account", "transaction_date", "original_statement", "amount", "file_time", "file_name"]
+
+
+def run_live_discrepancies(spark: SparkSession, exports: str, balances: str, ledger: DataFrame, checkpoints: DataFrame,
+                           out: str, checkpoint: str, cutoff: Optional[dt.date] = None,
+                           max_files_per_trigger: Optional[int] = None) -> DataFrame:
+    """Account discrepancies while exports and balance reports both keep arriving, in any order.
+
+    One stream counts, per file, the export rows whose key the ledger lacks; another keeps the latest
+    balances.  Both go on at once, each with its own progress.  The result joins what they have found so far.
+    """
+    typed = ingest.normalize(read_stream(spark, exports, EXPORT_ROWS, max_files_per_trigger), cutoff, keep=("file_time", "file_name"))
+    stored = ingest.keyed_ledger(ledger).select(*NEW_KEY).distinct()
+    counted = typed.join(stored, NEW_KEY, "left_anti").groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    schema = T.StructType([*(typed.schema[k] for k in FILE_KEY), T.StructField("copies", T.LongType())])
+    latest = latest_balances_stream(read_stream(spark, balances, BALANCES, max_files_per_trigger))
+    running = [_start(rows.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{out}/{name}", keys, columns)),
+                      f"{checkpoint}/{name}")
+               for name, rows, keys, columns in (("charges", counted, FILE_KEY, schema),
+                                                 ("balances", latest, ["account"], LATEST_BALANCE_SCHEMA))]
+    for query in running:
+        _finish(query)
+    return live_discrepancies(ledger, checkpoints, read_latest(spark, f"{out}/charges", schema, FILE_KEY),
+                              read_latest(spark, f"{out}/balances", LATEST_BALANCE_SCHEMA, ["account"]))
+
+
+def live_discrepancies(ledger: DataFrame, checkpoints: DataFrame, charges: DataFrame, latest: DataFrame) -> DataFrame:
+    """Discrepancies over the ledger and the counted new charges; of each key, the earliest file's copies count."""
+    added = charges.groupBy(*NEW_KEY).agg(F.min_by("copies", F.struct("file_time", "file_name")).alias("copies")) \
+        .groupBy("account").agg(F.sum("copies").alias("open_count"), F.sum(F.col("amount") * F.col("copies")).alias("open_total"))
+    totals = positions.open_totals(ledger).select("account", "open_count", "open_total").unionByName(added) \
+        .groupBy("account").agg(F.sum("open_count").alias("open_count"), F.sum("open_total").cast(MONEY).alias("open_total"))
+    start = checkpoints.select("account", F.col("last_reconciled_balance").alias("initial_balance"),
+                               F.col("last_reconciled_date").alias("initial_date"))
+    discrepancy = (F.col("online_balance") - F.col("initial_balance") - F.col("open_total")).cast(MONEY)
+    return totals.join(start, "account", "left").join(latest, "account", "left").select(
+        "account", "initial_balance", "initial_date", "online_balance", "balance_date", "open_count", "open_total",
+        discrepancy.alias("discrepancy"))
 
 
 # --- export quarantine -------------------------------------------------------------
@@ -165,7 +209,9 @@ def run_export_quarantine(spark: SparkSession, source: str, out: str, checkpoint
     bad = ingest.quarantine(rows).select(*QUARANTINE_COLUMNS)
     writer = bad.writeStream.outputMode("append").format("parquet").option("path", out)
     _run(writer, checkpoint)
-    return spark.read.parquet(out).select(*QUARANTINE_COLUMNS)
+    if not path_exists(spark, out):  # nothing has landed yet
+        return spark.createDataFrame([], bad.schema)
+    return spark.read.schema(bad.schema).parquet(out)
 
 
 # --- transactions not yet stored ---------------------------------------------------
@@ -187,7 +233,7 @@ def run_new_transactions(spark: SparkSession, source: str, ledger: DataFrame, ou
     writer = first.writeStream.outputMode("update") \
         .foreachBatch(upsert_batches(out, NEW_KEY, schema))
     _run(writer, checkpoint)
-    return read_latest(spark, out, schema)
+    return read_latest(spark, out, schema, NEW_KEY)
 
 
 # --- importing exports as they land ----------------------------------------------------
@@ -233,4 +279,4 @@ def _remapped(export: DataFrame, rules: Optional[DataFrame], cutoff: Optional[dt
 
 
 __all__ = ["run_latest_balances", "run_discrepancy_watch", "run_export_quarantine",
-           "run_new_transactions", "run_import_exports", "read_latest"]
+           "run_live_discrepancies", "run_new_transactions", "run_import_exports", "read_latest"]
