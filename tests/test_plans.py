@@ -3,6 +3,8 @@
 import pytest
 
 from tillwright.jobs import imports, ledger, search
+from tillwright.jobs._common import CUTOFF, tables
+from tillwright.plans.importing import import_snapshot
 
 
 def executed(df):
@@ -19,6 +21,15 @@ def test_no_cartesian_or_python_rows(spark, small_dir, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_new_and_stale_rows_leave_the_ledger_in_place(spark, small_dir):
+    t = tables(spark, small_dir)
+    result = import_snapshot(t.export_rows, t.ledger_rows, t.rollup_rules, cutoff=CUTOFF, stale_mode="all")
+    for rows in (result.new_rows, result.stale_rows):
+        plan = executed(rows)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "FileScan parquet [transaction_date" not in executed(result.counts)
+
+
 def test_open_rows_filter_reaches_the_scan(spark, small_dir):
     plan = executed(ledger.open_items(spark, small_dir))
     assert "PushedFilters: [IsNotNull(reconciled), Not(EqualTo(reconciled,true))]" in plan or \

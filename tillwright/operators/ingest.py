@@ -143,7 +143,7 @@ def diff_snapshot(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
                          F.coalesce("_exp_merchant", "_led_merchant").alias("merchant"))
 
 
-def _key_counts(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
+def key_counts(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per import key, export row count m and stored row count n (0 when absent)."""
     exp = transactions.groupBy(*IMPORT_KEY).agg(F.count(F.lit(1)).alias("m"))
     led = keyed_ledger(ledger).groupBy(*IMPORT_KEY).agg(F.count(F.lit(1)).alias("n"))
@@ -154,8 +154,12 @@ def _key_counts(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def import_counts(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
     """New rows, matched pairs and stale rows, counted from per-key totals (no pair is built)."""
-    k = _key_counts(transactions, ledger)
-    return k.agg(
+    return counts_of_keys(key_counts(transactions, ledger))
+
+
+def counts_of_keys(keys: DataFrame) -> DataFrame:
+    """The same counts from the table that ``key_counts`` gives."""
+    return keys.agg(
         F.coalesce(F.sum(F.when(F.col("n") == 0, F.col("m"))), F.lit(0)).cast("long").alias("new_rows"),
         F.coalesce(F.sum(F.col("m") * F.col("n")), F.lit(0)).cast("long").alias("matched_pairs"),
         F.coalesce(F.sum(F.when(F.col("m") == 0, F.col("n"))), F.lit(0)).cast("long").alias("stale_rows"))
@@ -163,7 +167,7 @@ def import_counts(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def import_counts_multiset(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Counts when each repeated identical row is its own occurrence."""
-    k = _key_counts(transactions, ledger).withColumn("_pairs", F.least("m", "n"))
+    k = key_counts(transactions, ledger).withColumn("_pairs", F.least("m", "n"))
     return k.agg(
         F.coalesce(F.sum(F.col("m") - F.col("_pairs")), F.lit(0)).cast("long").alias("new_rows"),
         F.coalesce(F.sum("_pairs"), F.lit(0)).cast("long").alias("matched_rows"),
@@ -176,8 +180,8 @@ def new_transactions(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
     return transactions.join(stored_keys, IMPORT_KEY, "left_anti")
 
 
-def _by_key(ledger: DataFrame, transactions: DataFrame, how: str) -> DataFrame:
-    """Stored rows, unchanged, chosen by whether the export carries their import key."""
+def rows_by_key(ledger: DataFrame, transactions: DataFrame, how: str) -> DataFrame:
+    """Stored rows, unchanged, chosen by whether ``transactions`` has their import key (left_semi) or not (left_anti)."""
     keys = transactions.select(*IMPORT_KEY).distinct().withColumnRenamed("original_statement", "_statement")
     compared = ledger.withColumn("_statement", F.coalesce("original_statement", F.lit("")))
     return compared.join(keys, ["transaction_date", "_statement", "amount", "account"], how).select(*ledger.columns)
@@ -185,12 +189,12 @@ def _by_key(ledger: DataFrame, transactions: DataFrame, how: str) -> DataFrame:
 
 def stale_transactions(ledger: DataFrame, transactions: DataFrame) -> DataFrame:
     """Stored rows, open or reconciled, whose import key the export no longer carries."""
-    return _by_key(ledger, transactions, "left_anti")
+    return rows_by_key(ledger, transactions, "left_anti")
 
 
 def matched_transactions(ledger: DataFrame, transactions: DataFrame) -> DataFrame:
     """Stored rows whose import key the export still carries, unchanged."""
-    return _by_key(ledger, transactions, "left_semi")
+    return rows_by_key(ledger, transactions, "left_semi")
 
 
 def merchant_renames(transactions: DataFrame, ledger: DataFrame) -> DataFrame:
