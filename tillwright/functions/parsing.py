@@ -29,10 +29,9 @@ TYPED_MONEY = r"^-?\d+(\.\d{1,2})?\z"
 
 def export_date(text: Column) -> Column:
     """The date named by an export date text, or null when it names none."""
-    day_part = F.regexp_extract(text, DATE_TEXT, 1)
-    parsed = F.when(day_part.rlike(rf"^{ISO_DATE}$"), F.try_to_date(day_part, "yyyy-MM-dd")) \
-        .otherwise(F.try_to_date(day_part, "M/d/yyyy"))
-    return F.when(text.rlike(DATE_TEXT), parsed)
+    day_part = F.regexp_extract(text, DATE_TEXT, 1)  # empty where the text doesn't match
+    return F.when(day_part.contains("-"), F.try_to_date(day_part, "yyyy-MM-dd")) \
+        .when(day_part != "", F.try_to_date(day_part, "M/d/yyyy"))
 
 
 def is_amount_text(text: Column) -> Column:
