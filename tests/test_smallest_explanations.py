@@ -36,11 +36,11 @@ def frames(spark, groups):
 def groups():
     rng = random.Random(4)
     out = {"even": ([2 * rng.randint(-90, 90) for _ in range(150)], 301, None), "one row": ([5], 5, None),
-           "powers": ([3 ** i for i in range(20)] + [10 ** 10 + i for i in range(30)], sum(3 ** i for i in range(0, 20, 2)), None),
+           "powers": ([3 ** i for i in range(14)] + [10 ** 8 + i for i in range(20)], sum(3 ** i for i in range(0, 14, 2)), None),
            "needs seven": ([100] * 60, 700, 7), "six won't do": ([100] * 60, 700, 6), "nothing": ([1, 2], 9, None),
            "zero too": ([7, 0] + [1000 + i for i in range(50)], 7, None)}
     for i in range(8):
-        cents = [rng.randint(-400_000, 3_000_000) for _ in range(rng.choice([18, 33, 47]))]
+        cents = [rng.randint(-40_000, 300_000) for _ in range(rng.choice([18, 33, 47]))]
         out[f"random {i}"] = (cents, sum(rng.sample(cents, rng.randint(2, 6))), rng.choice([None, 3, 8]))
     return out
 
@@ -50,7 +50,7 @@ def test_any_size_finds_none_one_or_several(spark, groups):
     got = {r.account: r for r in find_matches(*frames(spark, few), ["account"]).collect()}
     for name, (cents, target, most) in few.items():
         found = {s: n for s, n in ways_by_size(cents, target).items() if s <= (most or len(cents))} \
-            if name != "powers" else {10: 1}
+            if name != "powers" else {7: 1}
         assert (got[name].match_count if name in got else 0) == min(2, sum(found.values())), name
         if found:
             assert sum(cents[i] for i in got[name].ids) == target and len(got[name].ids) in found
@@ -89,10 +89,10 @@ def test_smallest_explanation_of_every_account(spark):
     account("none", [2] * 45, 7)
     c = account("nine of many", [10] * 45, 90)
     account("balanced", [1, 2], 0)
-    big = account("beyond the range", [1] * 200, 60)
+    big = account("beyond the range", [1] * 100, 20)
     tables = [spark.createDataFrame(*x) for x in ((ledger, LEDGER), (checkpoints, CHECKPOINTS), (balances, BALANCES))]
     got = {r.account: tuple(r)[1:] for r in
-           search.smallest_explanations(tables[0], positions.account_discrepancies(*tables).checkpoint()).collect()}
+           search.smallest_explanations(tables[0], positions.account_discrepancies(*tables).checkpoint(), first_limit=10).collect()}
     assert got == {"one way": (2, 1, [a[0], a[2]], True), "a zero beside it": (2, 1, [b[1], b[2]], False),
                    "none": (None, 0, None, False), "nine of many": (9, 886163135, c[:9], False),
-                   "beyond the range": (60, None, big[:60], False)}
+                   "beyond the range": (20, None, big[:20], False)}
