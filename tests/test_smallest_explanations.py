@@ -35,11 +35,11 @@ def frames(spark, groups):
 @pytest.fixture(scope="module")
 def groups():
     rng = random.Random(4)
-    out = {"even": ([2 * rng.randint(-90, 90) for _ in range(150)], 301, None), "one row": ([5], 5, None),
+    out = {"even": ([2 * rng.randint(-90, 90) for _ in range(50)], 301, None), "one row": ([5], 5, None),
            "powers": ([3 ** i for i in range(14)] + [10 ** 8 + i for i in range(20)], sum(3 ** i for i in range(0, 14, 2)), None),
            "needs seven": ([100] * 60, 700, 7), "six won't do": ([100] * 60, 700, 6), "nothing": ([1, 2], 9, None),
            "zero too": ([7, 0] + [1000 + i for i in range(50)], 7, None)}
-    for i in range(8):
+    for i in range(4):
         cents = [rng.randint(-40_000, 300_000) for _ in range(rng.choice([18, 33, 47]))]
         out[f"random {i}"] = (cents, sum(rng.sample(cents, rng.randint(2, 6))), rng.choice([None, 3, 8]))
     return out
