@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import math
 
 from tillwright.functions.combinatorics import binomial_sum_expr, subsets_expr
+from tillwright.functions.lineage import cut
 from tillwright.functions.matching import contains_pairs
 from tillwright.functions.ranking import row_number_within, running_sum_within
 
@@ -77,3 +78,11 @@ def test_subset_counts(spark):
     df = spark.createDataFrame([(n,) for n in (0, 1, 20, 62, 63, 64, 1718)], "n bigint")
     got = [r.c for r in df.select(subsets_expr("n").alias("c")).collect()]
     assert got == [2 ** n - 1 if 2 ** n - 1 <= LONG_MAX else None for n in (0, 1, 20, 62, 63, 64, 1718)]
+
+
+def test_plans_over_written_tables_start_anew(spark):
+    """Conditions that held before a cut would be carried into every later join, and multiply there."""
+    rows = spark.range(5).where("id > 2").selectExpr("id", "id AS again")
+    written = cut(rows)
+    assert sorted(written.collect()) == sorted(rows.collect())
+    assert written._jdf.queryExecution().analyzed().constraints().isEmpty()
