@@ -8,6 +8,7 @@ from tests.test_added_jobs import ledger_row
 from tillwright.operators import balances as bal
 from tillwright.operators import ingest, positions
 from tillwright.schemas import BALANCES, CHECKPOINTS, EXPORT_ROWS, LEDGER
+from tillwright.sources.state import StateStore
 from tillwright.sources.tables import read_table
 from tillwright.streaming import pipelines
 
@@ -68,6 +69,20 @@ def test_import_stream_is_idempotent(spark, small_dir, scratch):
     assert second.count() == n
 
 
+def test_an_export_in_parts_is_imported_as_one(spark, scratch):
+    """A made-up export lists one charge twice; its two lines lie in different part files."""
+    line = ("e1.csv", dt.datetime(2024, 3, 9), "2024-03-02", "m", "c", "A", "s", "7")
+    for part in range(2):
+        spark.createDataFrame([(*line[:2], part, *line[2:])], EXPORT_ROWS).coalesce(1) \
+            .write.mode("append").parquet(f"{scratch}/landing/export_rows.parquet")
+    ledger = spark.createDataFrame([ledger_row(1, dt.date(2024, 3, 1), 5, "A")], LEDGER)
+    checkpoints = spark.createDataFrame([("A", money(100), dt.date(2024, 2, 1))], CHECKPOINTS)
+    got = pipelines.run_import_exports(spark, f"{scratch}/landing::export_rows.parquet", f"{scratch}/state", f"{scratch}/p",
+                                       initial_ledger=ledger, initial_checkpoints=checkpoints)
+    assert sorted((r.id, r.amount) for r in got.collect()) == [(1, money(5)), (2, money(7)), (3, money(7))]
+    assert StateStore(spark, f"{scratch}/state").versions() == [1, 2]
+
+
 def test_live_discrepancies_whatever_arrives_first(spark, scratch):
     """Made-up files: a charge listed twice in the earliest file and once later, landing in three orders."""
     ledger = spark.createDataFrame([ledger_row(1, dt.date(2024, 3, 1), 5, "A")], LEDGER)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwright.functions.lineage import cut
 from tillwright.operators import ingest, positions
 from tillwright.schemas import BALANCES, EXPORT_ROWS, LEDGER_COLUMNS, MONEY
 from tillwright.sources.state import StateStore, complete_attempt, list_children, materialize, path_exists
@@ -242,13 +243,17 @@ def run_import_exports(spark: SparkSession, source: str, state_root: str, checkp
                        rules: Optional[DataFrame] = None, cutoff: Optional[dt.date] = None,
                        initial_ledger: Optional[DataFrame] = None,
                        initial_checkpoints: Optional[DataFrame] = None,
-                       max_files_per_trigger: Optional[int] = 1) -> DataFrame:
+                       max_files_per_trigger: Optional[int] = None) -> DataFrame:
     """Import each landed export into the ledger in landing order, one state version per export.
 
     Each export is a full snapshot.  Within a micro-batch, exports are taken in
     (file_time, file_name) order; the list of file names is the only thing the
     driver sees.  Stale rows stay (they are listed by the import, not deleted)
     and ids continue from the largest stored id.
+
+    An export may lie in many part files.  A micro-batch takes all that have landed, so the export is
+    compared with the ledger as a whole and the ledger is written once for it.  Limit the files per
+    trigger only where every export is a single file.
     """
     store = StateStore(spark, state_root)
     if store.latest_committed() is None and initial_ledger is not None:
@@ -260,8 +265,8 @@ def run_import_exports(spark: SparkSession, source: str, state_root: str, checkp
         for f in files:
             ledger, checkpoints = store.load()
             export = batch.where(F.col("file_name") == f["file_name"])
-            imported = ingest.append_transactions(
-                ledger, ingest.new_transactions(_remapped(export, rules, cutoff), ledger))
+            typed = cut(_remapped(export, rules, cutoff))
+            imported = ingest.append_transactions(ledger, ingest.new_transactions(typed, ledger))
             store.save(imported.select(*LEDGER_COLUMNS), checkpoints,
                        note=f"import {f['file_name']} (batch {batch_id})")
 
