@@ -412,6 +412,18 @@ def test_similar_lines_share_a_cluster_like_in_all_pairs(spark, similarity):
     assert all(true[a] == true[b] for a, b in combinations(found, 2) if found[a] == found[b])
 
 
+def test_no_link_is_lost_in_a_band_key_with_many_members(spark):
+    """Each line is similar only to the next one, so that one missed link breaks the chain."""
+    words = prose(random.Random(22), 720).split()
+    lines = [" ".join(words[i:i + 120]) for i in range(0, 600, 10)]
+    digests = np.array([xxhash.xxh3_64_intdigest(line) for line in lines], "uint64").view("int64").tolist()
+    rows = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
+    entries = spark.createDataFrame([(1, d) for d in digests], "key long, digest long")
+    for held in (10, 1000):
+        links = passages.similar_paragraphs(entries, rows, 20, 0.8, held).collect()
+        assert len({*groups_of([(r.a, r.b) for r in links], digests).values()}) == 1
+
+
 def test_shared_keys_are_numbered_across_batches():
     keys = [1, 2, 2, 2, 3, 4, 4, 5]
     for size in (1, 2, 3, 8):
