@@ -8,7 +8,7 @@ import math
 
 from tillwright.functions.combinatorics import binomial_sum_expr, subsets_expr
 from tillwright.functions.lineage import cut
-from tillwright.functions.matching import contains_pairs
+from tillwright.functions.matching import _name_grams, contains_pairs
 from tillwright.functions.ranking import row_number_within, running_sum_within
 
 
@@ -48,6 +48,13 @@ def test_running_sum_within_groups(spark):
             assert got[(g, k)] == total
 
 
+def test_names_emit_only_substrings_as_long_as_a_key(spark):
+    names = spark.createDataFrame([("Harbour 0000040 Vault",)], "name string")
+    keys = spark.createDataFrame([("0000040 ",)], "_gram string")
+    grams = [r._gram for r in _name_grams(names, "name", keys).collect()]
+    assert "0000040 " in grams and len(grams) == 22
+
+
 def test_contains_pairs_equals_nested_loop(spark):
     names = ["Main Savings 0000040", "Travel VAULT 0000040", "rainy day vault", "Checking", "ab", "Vaultless"]
     patterns = ["vault", "0000040 ", "savings", "x", "a", "", "day vault", "a very long pattern text"]

@@ -109,3 +109,14 @@ def test_a_file_without_required_columns_is_named(spark, scratch):
         f.write("Date,Account,Merchant\n2024-01-01,a,b\n")
     with pytest.raises(ValueError, match="Category, Original Statement, Amount"):
         read_transactions(spark, newest_file(spark, scratch, "transactions*.csv"))
+
+
+def test_requests_for_few_rows_need_no_tables_of_sums(spark, monkeypatch):
+    monkeypatch.setattr(search.sum_tables, "find_matches", None)
+    cands = spark.createDataFrame([(a, i, 10 * i) for a in ("one", "two", "three", "several", "none") for i in range(1, 101)],
+                                  "account string, id long, cents long")
+    targets = spark.createDataFrame([("one", 1, 70), ("two", 2, 1990), ("three", 3, 2960), ("several", 3, 2950), ("none", 3, 5)],
+                                    "account string, max_size int, target long")
+    got = {r.account: (r.match_count, r.ids) for r in search._answers(cands, targets, ["account"]).collect()}
+    # 97 + 99 + 100 and no other set of three adds up to 296; 295 is 96 + 99 + 100 or 97 + 98 + 100.
+    assert got == {"one": (1, [7]), "two": (1, [99, 100]), "three": (1, [97, 99, 100]), "several": (2, [96, 99, 100])}
