@@ -30,6 +30,11 @@ def test_new_and_stale_rows_leave_the_ledger_in_place(spark, small_dir):
     assert "FileScan parquet [transaction_date" not in executed(result.counts)
 
 
+def test_renaming_subaccounts_leaves_the_transactions_in_place(spark, small_dir):
+    plan = executed(imports.remap_subaccounts(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_open_rows_filter_reaches_the_scan(spark, small_dir):
     plan = executed(ledger.open_items(spark, small_dir))
     assert "PushedFilters: [IsNotNull(reconciled), Not(EqualTo(reconciled,true))]" in plan or \
