@@ -20,3 +20,17 @@ def test_keys_are_compared_without_their_texts(spark):
     assert [r.id for r in ingest.stale_transactions(ledger, export).collect()] == [1]
     keys = ingest.key_counts(export, ledger)
     assert keys.columns == ["key", "m", "n"] and {len(r.key) for r in keys.collect()} == {16}
+
+
+def test_settling_sends_only_open_rows_to_their_accounts(spark, scratch):
+    rows = [ledger_row(1, day(1), 5, "a", True), ledger_row(2, day(2), 6, "a"), ledger_row(3, day(2), 7, "b"), ledger_row(4, day(2), 8, "b"),
+            ledger_row(5, day(2), 9, "c")]
+    spark.createDataFrame(rows, LEDGER).write.parquet(f"{scratch}/ledger")
+    accounts = spark.createDataFrame([("a", day(9)), ("b", day(8))], "account string, settle_date date")
+    members = spark.createDataFrame([("b", 3, "exclude"), ("a", 2, "delete")], "account string, id long, member_action string")
+    after = settle.settle_accounts(spark.read.parquet(f"{scratch}/ledger"), accounts, members)
+    assert {r.id: (r.reconciled, r.reconcile_date == day(8)) for r in after.collect()} \
+        == {1: (True, False), 3: (False, False), 4: (True, True), 5: (False, False)}
+    text = after._jdf.queryExecution().optimizedPlan().toString()
+    joined = text[text.index("Join LeftOuter"):]
+    assert "NOT reconciled" in joined and text.index("Union") < text.index("Join LeftOuter")
