@@ -34,3 +34,19 @@ def test_settling_sends_only_open_rows_to_their_accounts(spark, scratch):
     text = after._jdf.queryExecution().optimizedPlan().toString()
     joined = text[text.index("Join LeftOuter"):]
     assert "NOT reconciled" in joined and text.index("Union") < text.index("Join LeftOuter")
+
+
+def run_inputs(spark, scratch, **more):
+    tables = {"ledger": ([ledger_row(1, day(2), 6, "a"), ledger_row(2, day(2), 7, "b"), ledger_row(3, day(3), 9, "b")], LEDGER),
+              "balances": ([(day(9), "a", money(16)), (day(9), "b", money(1))], BALANCES),
+              "checkpoints": ([("a", money(10), day(1)), ("b", money(10), day(1))], CHECKPOINTS)}
+    return plan.RunInputs(export_rows=None, **{k: spark.createDataFrame(*v) for k, v in tables.items()}, **more)
+
+
+def test_a_review_settles_and_decides_in_one_pass(spark, scratch):
+    ids = "account string, stage string, ids array<long>, id long, action string"
+    inputs = run_inputs(spark, scratch)
+    inputs.balances = spark.createDataFrame([(day(9), "a", money(16)), (day(9), "b", money(19))], BALANCES)
+    inputs.rejections = spark.createDataFrame([("b", "recent")], "account string, stage string")
+    result = plan.apply_review(inputs, spark.createDataFrame([("b", "exact", [2], 2, "delete")], ids), f"{scratch}/run")
+    assert {r.id: (r.reconciled, r.reconcile_date) for r in result.ledger.collect()} == {1: (True, day(9)), 3: (True, day(9))}
