@@ -43,6 +43,15 @@ def run_inputs(spark, scratch, **more):
     return plan.RunInputs(export_rows=None, **{k: spark.createDataFrame(*v) for k, v in tables.items()}, **more)
 
 
+def test_a_run_without_an_export_writes_no_copy_of_the_ledger(spark, scratch):
+    import os
+
+    result = plan.reconcile(run_inputs(spark, scratch), f"{scratch}/run")
+    assert {r.id: r.reconciled for r in result.ledger.collect()} == {1: True, 2: False, 3: False}
+    assert "import" not in os.listdir(f"{scratch}/run")
+    assert [(r.id, r.running_balance) for r in result.details.orderBy("id").collect()] == [(2, money(17)), (3, money(26))]
+
+
 def test_a_review_settles_and_decides_in_one_pass(spark, scratch):
     ids = "account string, stage string, ids array<long>, id long, action string"
     inputs = run_inputs(spark, scratch)
