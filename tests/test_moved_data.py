@@ -59,3 +59,13 @@ def test_a_review_settles_and_decides_in_one_pass(spark, scratch):
     inputs.rejections = spark.createDataFrame([("b", "recent")], "account string, stage string")
     result = plan.apply_review(inputs, spark.createDataFrame([("b", "exact", [2], 2, "delete")], ids), f"{scratch}/run")
     assert {r.id: (r.reconciled, r.reconcile_date) for r in result.ledger.collect()} == {1: (True, day(9)), 3: (True, day(9))}
+
+
+def test_single_pairs_need_no_python(spark, monkeypatch):
+    monkeypatch.setattr(replacing, "_pairs_of_a_day", None)
+    stale = [list(ledger_row(i, day(1), 10 * i, "a")) for i in range(1, 4)] + [list(ledger_row(9, day(1), 5, "b"))]
+    for row in stale:
+        row[5] = "coffee"
+    new = [(1, day(1), "m", "c", "a", "coffee", money(26)), (2, day(2), "m", "c", "b", "coffee", money(9)), (3, day(2), "m", "c", "b", "coffee", money(2))]
+    got = replacing.paired_charges(spark.createDataFrame([tuple(r) for r in stale], LEDGER), spark.createDataFrame(new, EXPORT))
+    assert sorted((r.id, r.line_no) for r in got.collect()) == [(3, 1), (9, 3)]

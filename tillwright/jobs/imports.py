@@ -160,11 +160,11 @@ def import_replacing_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     The ledger is written as a new version, and the replaced rows beside it for review.
     """
     t = tables(spark, data_dir)
-    transactions = _latest_by_parent(t)
-    replaced = cut(replacing.replaced_charges(t.ledger_rows, transactions))
+    imported = import_plan(t.export_rows, t.ledger_rows, t.rollup_rules, cutoff=CUTOFF)
+    replaced = cut(replacing.paired_charges(imported.stale_rows, imported.new_rows))
     work = new_work_path(spark, "import_replacing_pending")
     replaced.write.parquet(f"{work}/replaced")
     store = StateStore(spark, f"{work}/state")
-    store.save(replacing.import_replacing(t.ledger_rows, transactions, replaced), t.checkpoint_rows,
+    store.save(replacing.ledger_with(t.ledger_rows, imported.new_rows, replaced), t.checkpoint_rows,
                note="import latest export, replacing pending charges")
     return store.load()[0]

@@ -7,7 +7,8 @@ export line.  Each row has one partner at most.
 
 Rows that are a given number of days apart can only pair within one account,
 statement and day.  So each number of days is one join, and its groups are
-independent of one another, however the rows are spread.
+independent of one another, however the rows are spread.  Nearly all groups have a
+single row on one side and so a single pair, which an aggregation finds.
 """
 
 from __future__ import annotations
@@ -62,29 +63,47 @@ def _pairs_of_a_day(stale: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
 
 
 def replaced_charges(ledger: DataFrame, transactions: DataFrame, longest_wait: int = LONGEST_WAIT) -> DataFrame:
-    """Stale stored rows with the new export row that each became: (id, line_no, old and new date and amount).
+    """Stale stored rows with the new export row that each became; see ``paired_charges``."""
+    return paired_charges(stale_transactions(ledger, transactions), new_transactions(transactions, ledger), longest_wait)
+
+
+def _pairs_apart(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Pairs (id, line_no) of rows that agree in ``GROUP``."""
+    sizes = cut(old.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("old_rows"))
+                .join(new.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("new_rows")), GROUP))
+    single = F.least("old_rows", "new_rows") == 1
+    apart = F.abs(F.col("cents") - F.col("new_cents"))
+    pairs = old.join(sizes.where(single).select(*GROUP), GROUP) \
+        .join(new.select(*GROUP, F.col("cents").alias("new_cents"), "line_no"), GROUP) \
+        .groupBy(*GROUP).agg(F.min(F.struct(apart.alias("apart"), "id", "line_no")).alias("pair")).select("pair.id", "pair.line_no")
+    several = sizes.where(~single).select(*GROUP)
+    if several.isEmpty():
+        return pairs
+    old, new = (side.join(several, GROUP, "left_semi").groupBy(*GROUP) for side in (old, new))
+    return pairs.unionByName(old.cogroup(new).applyInPandas(_pairs_of_a_day, "id long, line_no long"))
+
+
+def paired_charges(stale: DataFrame, new: DataFrame, longest_wait: int = LONGEST_WAIT) -> DataFrame:
+    """Vanished stored rows with the new export row that each became: (id, line_no, old and new date and amount).
 
     Account and statement must be equal, and without a statement the amounts, too.  The new date is up to
     ``longest_wait`` days after the stored one.  One task pairs the vanished and new rows of one account,
-    statement and day.
+    statement and day if both are several.
     """
-    needed = F.when(F.col("original_statement") == "", F.col("amount"))
+    needed = F.when(F.col("original_statement") == "", F.col("amount")).otherwise(0)
     cents = (F.col("amount") * 100).cast("long").alias("cents")
     key = ["account", "original_statement"]
-    stale = keyed_ledger(stale_transactions(ledger, transactions)) \
-        .select(*key, F.col("transaction_date").alias("old_date"), needed.alias("needed"), "amount", cents, "id")
-    new = new_transactions(transactions, ledger) \
-        .select(*key, F.col("transaction_date").alias("new_date"), needed.alias("needed"), "amount", cents, "line_no")
+    stale = keyed_ledger(stale).select(*key, F.col("transaction_date").alias("old_date"), needed.alias("needed"), "amount", cents, "id")
+    new = new.select(*key, F.col("transaction_date").alias("new_date"), needed.alias("needed"), "amount", cents, "line_no")
     # Only rows with a possible partner go on.
-    stale = cut(stale.join(new.select(*key).distinct(), key, "left_semi"))
+    new = cut(new)
+    stale = cut(stale.join(cut(new.select(*key).distinct()), key, "left_semi"))
     new = cut(new.join(stale.select(*key).distinct(), key, "left_semi"))
     stale_left, new_left, found = stale, new, None
     for days in range(longest_wait + 1):
         old_side = stale_left.withColumnRenamed("old_date", "pending_date")
         new_side = new_left.withColumn("pending_date", F.date_sub("new_date", days))
-        both = old_side.select(*GROUP).distinct()
-        new_side = new_side.join(both, [new_side[c].eqNullSafe(both[c]) for c in GROUP], "left_semi")
-        pairs = cut(old_side.groupBy(*GROUP).cogroup(new_side.groupBy(*GROUP)).applyInPandas(_pairs_of_a_day, "id long, line_no long"))
+        pairs = cut(_pairs_apart(old_side, new_side))
         found = pairs if found is None else found.unionByName(pairs)
         stale_left, new_left = stale_left.join(pairs, "id", "left_anti"), new_left.join(pairs, "line_no", "left_anti")
     return found.join(stale.select("id", "old_date", F.col("amount").alias("old_amount")), "id") \
@@ -94,8 +113,13 @@ def replaced_charges(ledger: DataFrame, transactions: DataFrame, longest_wait: i
 
 def import_replacing(ledger: DataFrame, transactions: DataFrame, replaced: DataFrame) -> DataFrame:
     """The ledger after an import in which ``replaced`` rows take their new date and amount, and keep all else."""
+    return ledger_with(ledger, new_transactions(transactions, ledger), replaced)
+
+
+def ledger_with(ledger: DataFrame, new: DataFrame, replaced: DataFrame) -> DataFrame:
+    """``ledger`` with its ``replaced`` rows changed, and with the other ``new`` rows."""
     moved = ledger.join(replaced.select("id", "new_date", "new_amount"), "id", "left") \
         .withColumn("transaction_date", F.coalesce("new_date", "transaction_date")) \
         .withColumn("amount", F.coalesce("new_amount", "amount")).select(*LEDGER_COLUMNS)
-    added = new_transactions(transactions, ledger).join(replaced.select("line_no"), "line_no", "left_anti")
+    added = new.join(replaced.select("line_no"), "line_no", "left_anti")
     return append_transactions(moved, added)
