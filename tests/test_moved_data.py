@@ -69,3 +69,13 @@ def test_single_pairs_need_no_python(spark, monkeypatch):
     new = [(1, day(1), "m", "c", "a", "coffee", money(26)), (2, day(2), "m", "c", "b", "coffee", money(9)), (3, day(2), "m", "c", "b", "coffee", money(2))]
     got = replacing.paired_charges(spark.createDataFrame([tuple(r) for r in stale], LEDGER), spark.createDataFrame(new, EXPORT))
     assert sorted((r.id, r.line_no) for r in got.collect()) == [(3, 1), (9, 3)]
+
+
+def test_writing_detail_files_does_not_list_them(spark, scratch):
+    import glob
+
+    rows = [(i, day(1), "m", money(1), money(i), f"a{i % 3}", money(0), dt.date(2024, 1, 1), money(5), money(5)) for i in range(9)]
+    details = spark.createDataFrame(rows, "id long, transaction_date date, merchant string, amount decimal(18,2), running_balance decimal(18,2), "
+                                    "account string, initial_balance decimal(18,2), initial_date date, online_balance decimal(18,2), discrepancy decimal(18,2)")
+    assert reports.write_details(details, details.select("account").distinct(), f"{scratch}/out") is None
+    assert len(glob.glob(f"{scratch}/out/file=*/*.txt")) == 3
