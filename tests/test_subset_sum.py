@@ -105,3 +105,16 @@ def test_hot_group_with_repeated_amounts(spark, monkeypatch):
     want = brute(items, -10, size_hi=3)
     for size in (1, 2, 3):
         assert counts.get(("hot", size), 0) == sum(1 for m in want if len(m) == size)
+
+
+def test_smallest_match_of_a_group_equals_all_subsets():
+    rng = random.Random(4)
+    for _ in range(300):
+        n = rng.randint(1, 9)
+        ids, cents, target = sorted(rng.sample(range(50), n)), [rng.randint(-5, 5) for _ in range(n)], rng.choice([-7, -2, 1, 3, 9])
+        found = sorted((k, list(s)) for k in range(1, n + 1) for s in itertools.combinations(ids, k)
+                       if sum(cents[ids.index(i)] for i in s) == target)
+        want = (sum(k == found[0][0] for k, _ in found), found[0][1], len(found) == 1) if found else None
+        assert ss.smallest_match(ids, cents, target) == want
+    # Forty equal rows have 40!/(20! 20!) matches of twenty rows, which are counted without being listed.
+    assert ss.smallest_match(list(range(40)), [1] * 40, 20) == (137846528820, list(range(20)), False)
